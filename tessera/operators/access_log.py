@@ -36,6 +36,7 @@ _GROUPS = 18
 # 'METHOD target' or 'METHOD target protocol', METHOD in upper-case letters.
 REQUEST_LINE = rf"^([A-Z]+) ({_NS})(?: ({_NS}))?$"
 _SEP = "\u0001"
+_ESC = "\u0002"
 
 PARSED_SCHEMA = StructType(
     [
@@ -60,19 +61,24 @@ QUARANTINE_COLUMNS = ["file_name", "line_no", "value"]
 
 
 def _fields(value: Column) -> Column:
-    """All 18 groups of one match as an array.
+    """All 18 groups of one match as an array, or NULL when the line does not match.
 
     One ``regexp_replace`` rewrites a valid line into its groups joined by a
-    control character, and ``split`` cuts them apart: one regex evaluation
-    instead of one per field.  Lines that already hold that character take the
-    per-group path.
+    control character and ``split`` cuts them apart: one regex pass instead of
+    one per field.  The line is escaped first (``\\x02`` -> ``\\x02b``,
+    ``\\x01`` -> ``\\x02a``) so the separator never occurs inside a field, and
+    each field is unescaped afterwards; lines without either character skip
+    the unescaping.
     """
+    escaped = F.replace(F.replace(value, F.lit(_ESC), F.lit(_ESC + "b")), F.lit(_SEP), F.lit(_ESC + "a"))
     packed = F.split(
-        F.regexp_replace(value, ACCESS_LINE, _SEP.join(f"${i}" for i in range(1, _GROUPS + 1))),
-        _SEP,
+        F.regexp_replace(escaped, ACCESS_LINE, _SEP.join(f"${i}" for i in range(1, _GROUPS + 1))), _SEP
     )
-    per_group = F.array(*[F.regexp_extract(value, ACCESS_LINE, i) for i in range(1, _GROUPS + 1)])
-    return F.when(F.instr(value, _SEP) > 0, per_group).otherwise(packed)
+    unescaped = F.transform(
+        packed, lambda p: F.replace(F.replace(p, F.lit(_ESC + "a"), F.lit(_SEP)), F.lit(_ESC + "b"), F.lit(_ESC))
+    )
+    needs_escape = (F.instr(value, _SEP) > 0) | (F.instr(value, _ESC) > 0)
+    return F.when(value.rlike(ACCESS_LINE), F.when(needs_escape, unescaped).otherwise(packed))
 
 
 def _month_number(mon: Column) -> Column:
@@ -85,11 +91,11 @@ def parse_access_log(lines: DataFrame, value: str = "value", keep: tuple[str, ..
     ``is_valid`` is true when the line matches the format and its time is a
     real calendar time.  Parsed fields are NULL on invalid lines.
     """
-    v = F.col(value)
-    matched = v.rlike(ACCESS_LINE)
-    base = lines.select(*keep, value, matched.alias("_m"))
+    # The parse sits in a one-row generator: filters on parsed fields cannot be
+    # pushed below a Generate, so the regex runs once per line instead of being
+    # copied into every pushed-down predicate.
+    withg = lines.select(*keep, value, F.inline(F.array(F.struct(_fields(F.col(value)).alias("_g")))))
     g = F.col("_g")
-    withg = base.withColumn("_g", F.when(F.col("_m"), _fields(v)))
 
     def part(i: int) -> Column:
         return F.get(g, i - 1)
@@ -106,7 +112,7 @@ def parse_access_log(lines: DataFrame, value: str = "value", keep: tuple[str, ..
     parsed = withg.select(
         *keep,
         value,
-        (F.col("_m") & event_time.isNotNull()).alias("is_valid"),
+        (g.isNotNull() & event_time.isNotNull()).alias("is_valid"),
         part(1).alias("host"),
         part(2).alias("ident"),
         part(3).alias("user"),

@@ -68,7 +68,7 @@ def windowed_requests(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     valid = al.parse_access_log(lines).filter("is_valid")
     # Watermarks need an instant: UTC seconds since the epoch, taken without the session zone.
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    instant = F.timestamp_seconds(F.timestampdiff("SECOND", epoch, F.col("event_time")))
+    instant = F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, F.col("event_time")))
     return (
         valid.withColumn("event_instant", instant)
         .withWatermark("event_instant", lateness)
