@@ -53,58 +53,74 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _expand(e: DataFrame, frontier: DataFrame, seen: list[DataFrame]) -> DataFrame:
+    """Nodes one edge away from ``frontier`` that no earlier level holds, checkpointed."""
+    reached = e.join(frontier, e["src"] == frontier["node"], "left_semi").select(F.col("dst").alias("node")).distinct()
+    known = seen[0]
+    for level in seen[1:]:
+        known = known.unionByName(level)
+    return reached.join(known, "node", "left_anti").checkpoint(eager=True)
+
+
 def distances(edges: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
     """Least hop count from ``source`` to every node reachable within ``max_depth`` edges.
 
-    Level by level: the frontier's out-edges (a join on ``src``; the frontier is
-    small and adaptive execution broadcasts it when it fits), minus nodes
-    already visited (an anti join).  Stops early when a level is empty.
+    Level by level: the frontier's out-edges (a semi join on ``src``; the
+    frontier is small and adaptive execution broadcasts it when it fits), minus
+    nodes of earlier levels (an anti join).  Each level is checkpointed once and
+    never rewritten; the loop stops at the first empty level.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = _persist(edges.select("src", "dst"))
-    visited = spark.createDataFrame([(int(source), 0)], "node long, distance int")
-    frontier = visited.select("node")
-    levels = [visited]
+    frontier = spark.createDataFrame([(int(source),)], "node long")
+    levels = [frontier.select("node", F.lit(0).alias("distance"))]
+    seen = [frontier]
     for depth in range(1, max_depth + 1):
-        reached = e.join(frontier, e["src"] == frontier["node"], "left_semi").select(F.col("dst").alias("node")).distinct()
-        new = reached.join(visited.select("node"), "node", "left_anti").checkpoint(eager=True)
+        new = _expand(e, frontier, seen)
         if new.isEmpty():
             break
-        level = new.select("node", F.lit(depth).cast("int").alias("distance"))
-        levels.append(level)
-        visited = visited.unionByName(level).checkpoint(eager=True)
+        levels.append(new.select("node", F.lit(depth).alias("distance")))
+        seen.append(new)
         frontier = new
     e.unpersist()
-    return visited.select(F.col("node").alias("hero_id"), "distance")
+    result = levels[0]
+    for level in levels[1:]:
+        result = result.unionByName(level)
+    return result.select(F.col("node").alias("hero_id"), F.col("distance").cast("int").alias("distance"))
 
 
 def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10) -> DataFrame:
     """One row ``(distance, hits)``: least hops from source to target within ``max_depth``
     (NULL if not reached) and the number of nodes one level earlier with an edge to
-    the target.  Source equal to target gives distance 0 and 0 hits."""
+    the target.  Source equal to target gives distance 0 and 0 hits.
+
+    One small action per level tells whether the new level is empty and whether
+    it holds the target; the hit count is computed once, at the end.
+    """
     spark = edges.sparkSession
     schema = "distance int, hits long"
     if source == target:
         return spark.createDataFrame([(0, 0)], schema)
     checkpoint_root(spark)
     e = _persist(edges.select("src", "dst"))
-    visited = spark.createDataFrame([(int(source),)], "node long")
-    frontier = visited
+    frontier = spark.createDataFrame([(int(source),)], "node long")
+    seen = [frontier]
     result = (None, 0)
     for depth in range(1, max_depth + 1):
-        into_target = e.filter(F.col("dst") == F.lit(target)).join(
-            frontier, e["src"] == frontier["node"], "left_semi"
-        )
-        hits = into_target.select("src").distinct().count()
-        if hits > 0:
+        new = _expand(e, frontier, seen)
+        probe = new.agg(F.count(F.lit(1)).alias("n"), F.max((F.col("node") == F.lit(target)).cast("int")).alias("hit")).first()
+        if probe["hit"] == 1:
+            hits = (
+                e.filter(F.col("dst") == F.lit(target))
+                .join(frontier, e["src"] == frontier["node"], "left_semi")
+                .select("src").distinct().count()
+            )
             result = (depth, hits)
             break
-        reached = e.join(frontier, e["src"] == frontier["node"], "left_semi").select(F.col("dst").alias("node")).distinct()
-        new = reached.join(visited, "node", "left_anti").checkpoint(eager=True)
-        if new.isEmpty():
+        if probe["n"] == 0:
             break
-        visited = visited.unionByName(new).checkpoint(eager=True)
+        seen.append(new)
         frontier = new
     e.unpersist()
     return spark.createDataFrame([result], schema)
@@ -137,9 +153,8 @@ def connected_components(lines: DataFrame, col: str = "value", max_rounds: int =
             .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"), (F.col("_offer") < F.col("label")).alias("_changed"))
             .checkpoint(eager=True)
         )
-        changed = updated.filter("_changed").isEmpty() is False
         labels = updated.select("node", "label")
-        if not changed:
+        if updated.filter("_changed").isEmpty():
             break
     undirected.unpersist()
     return labels.select(F.col("node").alias("hero_id"), F.col("label").alias("component_id"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.runtime import checkpoint_root
@@ -25,18 +25,19 @@ def _order_cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def with_index(
+def with_index_and_count(
     df: DataFrame,
     order: Sequence[Column | str],
     name: str = "index",
     *,
     partitions: int | None = None,
-) -> DataFrame:
-    """Add a consecutive 0-based ``name`` following ``order`` (ties in any order).
+) -> tuple[DataFrame, int]:
+    """Add a consecutive 0-based ``name`` following ``order`` and return the row count.
 
     The range-partitioned, sorted rows are checkpointed, which cuts lineage and
-    pins the partition boundaries and row order, so the count pass and the
-    numbering pass see the same partitions.
+    pins the partition boundaries and row order.  Row counts per partition (one
+    small row each, so bounded by the partition count) come to the driver and
+    become the offsets table that is broadcast back.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -50,20 +51,30 @@ def with_index(
     )
     pid = F.shiftright(F.col("_tessera_mid"), _POS_BITS)
     pos = F.col("_tessera_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
-    counts = ranged.groupBy(pid.alias("_tessera_pid")).agg(F.count(F.lit(1)).alias("_tessera_n"))
-    offsets = counts.select(
-        "_tessera_pid",
-        F.coalesce(
-            F.sum("_tessera_n").over(
-                Window.orderBy("_tessera_pid").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_tessera_offset"),
+    counts = sorted(
+        (r[0], r[1]) for r in ranged.groupBy(pid.alias("p")).agg(F.count(F.lit(1))).collect()
     )
-    numbered = ranged.withColumn("_tessera_pid", pid).join(F.broadcast(offsets), "_tessera_pid")
-    return numbered.withColumn(name, (F.col("_tessera_offset") + pos).cast("long")).drop(
+    offsets, running = [], 0
+    for p, c in counts:
+        offsets.append((p, running))
+        running += c
+    table = spark.createDataFrame(offsets or [(0, 0)], "_tessera_pid long, _tessera_offset long")
+    numbered = ranged.withColumn("_tessera_pid", pid).join(F.broadcast(table), "_tessera_pid")
+    out = numbered.withColumn(name, (F.col("_tessera_offset") + pos).cast("long")).drop(
         "_tessera_pid", "_tessera_offset", "_tessera_mid"
     )
+    return out, running
+
+
+def with_index(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    name: str = "index",
+    *,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add a consecutive 0-based ``name`` following ``order`` (ties in any order)."""
+    return with_index_and_count(df, order, name, partitions=partitions)[0]
 
 
 def number_within(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.indexing import number_within, with_index
+from tessera.operators.indexing import number_within, with_index, with_index_and_count
 
 
 def sample(df: DataFrame, fraction: float, seed: int, *, replace: bool = False) -> DataFrame:
@@ -43,8 +43,7 @@ def split(df: DataFrame, weights: Sequence[float] = (0.5, 0.5), *, seed: int = 0
 def k_fold(df: DataFrame, order: Sequence[Column | str], k: int = 5, name: str = "fold") -> DataFrame:
     """Fold ``floor(k * i / N) + 1`` for the row at 0-based position i of ``order``:
     contiguous blocks whose sizes differ by at most one."""
-    indexed = with_index(df, order, "_tessera_i")
-    total = indexed.agg(F.count(F.lit(1))).first()[0]
+    indexed, total = with_index_and_count(df, order, "_tessera_i")
     fold = (F.floor(F.col("_tessera_i") * F.lit(k) / F.lit(max(total, 1))) + 1).cast("int")
     return indexed.withColumn(name, fold).drop("_tessera_i")
 
