@@ -79,3 +79,76 @@ def to_pandas_on_spark(df: DataFrame, index_col: str | None = None):
 def from_pandas_on_spark(psdf, index_col: str | None = None) -> DataFrame:
     """Back to a Spark DataFrame, keeping the index as a column when named."""
     return psdf.to_spark(index_col=index_col)
+
+
+def fold(
+    df: DataFrame,
+    zero: tuple,
+    step: Callable[[tuple, pd.DataFrame], tuple],
+    merge: Callable[[tuple, tuple], tuple],
+    schema: str,
+) -> DataFrame:
+    """Whole-table reduction with user code: ``step`` folds each Arrow batch into a
+    per-partition accumulator and ``merge`` combines accumulators.
+
+    ``zero`` must be an identity for ``merge``.  Partials are one row per
+    partition, so the final merge runs in one task over a bounded number of rows.
+    """
+    names = [f.strip().split()[0] for f in schema.split(",")]
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = zero
+        for batch in batches:
+            acc = step(acc, batch)
+        yield pd.DataFrame([acc], columns=names)
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = zero
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                acc = merge(acc, tuple(row))
+        yield pd.DataFrame([acc], columns=names)
+
+    return df.mapInPandas(partial, schema).coalesce(1).mapInPandas(combine, schema)
+
+
+def describe_member(row):
+    """One-line description of a member row (used with a row-wise ``apply``)."""
+    if row["age"] is None or pd.isna(row["age"]):
+        return None
+    return f"{row['name']} is of age {int(row['age'])}"
+
+
+def age_band_py(age):
+    """Python version of the age bands, for ``Series.apply``."""
+    if age is None or pd.isna(age):
+        return None
+    if age < 30:
+        return "Twenties"
+    if age < 40:
+        return "Thirties"
+    if age < 50:
+        return "Forties"
+    return "Fifties"
+
+
+def profiles_with_pandas_api(members: DataFrame) -> DataFrame:
+    """Member profiles built through the pandas API on Spark.
+
+    Column assignment (``age + 10``), ``Series.apply`` for the age band and a
+    row-wise ``DataFrame.apply`` for the description: the same result as the
+    built-in expressions, computed by Python functions on Arrow batches.
+    """
+    psdf = members.select("user_id", "name", "age").pandas_api()
+    psdf["age_in_10_years"] = psdf["age"] + 10
+    psdf["age_group"] = psdf["age"].apply(age_band_py)
+    psdf["description"] = psdf[["name", "age"]].apply(describe_member, axis=1)
+    out = psdf.to_spark()
+    return out.select(
+        "user_id",
+        "name",
+        F.col("age").cast("int").alias("age"),
+        F.col("age_in_10_years").cast("int").alias("age_in_10_years"),
+        F.col("age_group").cast("string").alias("age_group"),
+        F.col("description").cast("string").alias("description"),
+    )

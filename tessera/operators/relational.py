@@ -20,12 +20,20 @@ def top_k(df: DataFrame, order: Sequence[Column], tie_break: Sequence[str], k: i
     return df.orderBy(*order, *[F.asc(c) for c in tie_break]).limit(k)
 
 
-def attach_names(df: DataFrame, names: DataFrame, key: str, *, small: bool = False) -> DataFrame:
+def attach_names(df: DataFrame, names: DataFrame, key: str, *, small: bool = False,
+                 default: dict[str, object] | None = None) -> DataFrame:
     """Left equi-join of a lookup table; ``small=True`` when ``df`` is a bounded result
-    (e.g. a top-k), in which case that side is broadcast instead of the catalog."""
-    if small:
-        return F.broadcast(df).join(names, key, "left")
-    return df.join(names, key, "left")
+    (e.g. a top-k), in which case that side is broadcast instead of the catalog.
+    ``default`` maps lookup columns to the value used when a key has no match."""
+    joined = F.broadcast(df).join(names, key, "left") if small else df.join(names, key, "left")
+    for column, value in (default or {}).items():
+        joined = joined.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
+    return joined
+
+
+def keep_right(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Right outer equi-join: every right row, with left columns where a key matches."""
+    return left.join(right, list(keys), "right")
 
 
 def null_safe_anti_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -24,6 +24,22 @@ def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     return df.withColumn("_tessera_r", F.rand(seed)).orderBy("_tessera_r").limit(n).drop("_tessera_r")
 
 
+def sample_n_with_replacement(df: DataFrame, n: int, seed: int) -> DataFrame:
+    """``n`` rows drawn uniformly with replacement.
+
+    Rows are numbered once (range-partitioned, see ``with_index``); ``n`` random
+    positions are drawn on the executors and joined back, so a row drawn k times
+    appears k times.
+    """
+    indexed, total = with_index_and_count(df, [F.monotonically_increasing_id()], "_tessera_pos")
+    if total == 0 or n <= 0:
+        return df.limit(0)
+    draws = df.sparkSession.range(0, n).select(
+        F.floor(F.rand(seed) * F.lit(total)).cast("long").alias("_tessera_pos")
+    )
+    return draws.join(indexed, "_tessera_pos").drop("_tessera_pos")
+
+
 def split(df: DataFrame, weights: Sequence[float] = (0.5, 0.5), *, seed: int = 0,
           key: Column | None = None) -> list[DataFrame]:
     """Random disjoint splits.  With ``key``, rows go by a hash of the key, which does not

@@ -165,6 +165,30 @@ def histogram(df: DataFrame, col: str, buckets: int = 10) -> DataFrame:
     )
 
 
+def histogram_edges(df: DataFrame, col: str, edges: list[float]) -> DataFrame:
+    """Counts in given buckets ``[edges[i], edges[i+1])``; the last bucket includes its
+    upper edge and values outside all buckets are left out."""
+    if len(edges) < 2 or sorted(edges) != list(edges):
+        raise ValueError("edges must be ascending with at least two values")
+    v = F.col(col).cast("double")
+    last = len(edges) - 1
+    bucket = F.lit(None).cast("int")
+    for i in range(last, 0, -1):
+        lo, hi = float(edges[i - 1]), float(edges[i])
+        inside = (v >= lo) & ((v <= hi) if i == last else (v < hi))
+        bucket = F.when(inside, F.lit(i)).otherwise(bucket)
+    spark = df.sparkSession
+    counts = df.select(bucket.alias("bucket")).filter(F.col("bucket").isNotNull()).groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    table = spark.createDataFrame(
+        [(i, float(edges[i - 1]), float(edges[i])) for i in range(1, last + 1)], "bucket int, lower double, upper double"
+    )
+    return table.join(F.broadcast(counts), "bucket", "left").select(
+        "bucket", "lower", "upper", F.coalesce("n", F.lit(0)).cast("long").alias("n")
+    ).orderBy("bucket")
+
+
 def collect_by(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """All values per key as one ascending array (repeats kept, NULL values dropped)."""
     return df.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(out))

@@ -68,3 +68,10 @@ def test_ingest_reconciles(spark, data_root, tmp_path):
     result = ratings.ingest_ratings(raw, str(tmp_path / "ingest"))
     assert result.reconciles
     assert result.quarantine.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_sample_with_replacement_draws_exactly_n(spark):
+    df = spark.range(0, 10).select(F.col("id").alias("v"))
+    out = sampling.sample_n_with_replacement(df, 50, 3)
+    vals = [r["v"] for r in out.collect()]
+    assert len(vals) == 50 and set(vals) <= set(range(10)) and len(set(vals)) < 50

@@ -107,3 +107,9 @@ def test_value_counts_keeps_null_group(spark):
     assert [(r["age"], r["people"]) for r in rows] == [(None, 1), (1, 2)]
     assert summaries.count_rows(df).first()["n"] == 3
     assert F is not None
+
+
+def test_histogram_given_edges(spark):
+    df = spark.createDataFrame([(0.0,), (5.0,), (10.0,), (11.0,), (None,)], "amount double")
+    rows = summaries.histogram_edges(df, "amount", [0, 5, 10]).collect()
+    assert [(r["bucket"], r["n"]) for r in rows] == [(1, 1), (2, 2)]

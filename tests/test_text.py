@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tessera.operators import extensions, text
 
 
@@ -48,3 +50,30 @@ def test_table_function_matches_builtin(spark):
     udf = extensions.arrow_udf(extensions.count_hashtags_py, "int")
     got = {r["tweet_id"]: r["c"] for r in posts.select("tweet_id", udf("text").alias("c")).collect()}
     assert got == {1: 2, 2: 1, 3: 0}
+
+
+def test_pandas_api_profiles_equal_builtin(spark):
+    # Members are made up for the test.
+    rows = [(1, "Zoë", 31), (2, "Al ", None), (3, "Bo", 13), (4, "Cy", 50), (4, "Cy", 50), (5, "Di", 49)]
+    members = spark.createDataFrame(rows, "user_id long, name string, age int").withColumn("friends", F.lit(1))
+    got = sorted(tuple(r) for r in extensions.profiles_with_pandas_api(members).collect())
+    want = sorted(tuple(r) for r in _profiles(members).collect())
+    assert got == want
+
+
+def _profiles(members):
+    from tessera.functions.bands import age_group
+
+    return members.select(
+        "user_id", "name", "age", (F.col("age") + 10).alias("age_in_10_years"), age_group("age").alias("age_group"),
+        F.concat("name", F.lit(" is of age "), F.col("age").cast("string")).alias("description"),
+    )
+
+
+def test_fold_with_user_code(spark):
+    df = spark.range(0, 1000, numPartitions=7).select(F.col("id").cast("double").alias("x"))
+    out = extensions.fold(
+        df, (0.0, 0), lambda acc, b: (acc[0] + float(b["x"].sum()), acc[1] + len(b)),
+        lambda a, b: (a[0] + b[0], a[1] + b[1]), "total double, n long",
+    ).first()
+    assert (out["total"], out["n"]) == (499500.0, 1000)
