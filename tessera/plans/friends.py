@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.bands import age_group
-from tessera.operators import summaries
+from tessera.operators import extensions, summaries
 from tessera.sources import tables
 
 
@@ -41,6 +41,11 @@ def friend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def friend_profiles_pandas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member profiles of :func:`friend_profiles`, computed through the pandas API on Spark."""
+    return extensions.profiles_with_pandas_api(tables.friends(spark, data_dir))
+
+
 def _mean_sql(where: str) -> str:
     return f"""
 SELECT age, CAST(((200 * SUM(friends) + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS DOUBLE) AS avg_friends
