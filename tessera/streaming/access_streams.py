@@ -5,16 +5,18 @@ The landing folder receives Parquet files holding raw lines
 up in arrival order.  Every job reuses the batch parser, so a drained stream
 gives the same answer as the batch job over the same lines.
 
-Exactly-once output: sinks write through ``foreachBatch`` into a folder per
-micro-batch id.  A batch replayed after a restart overwrites its own folder,
-so output is never doubled, and the checkpoint folder carries the source
-offsets and aggregation state across restarts.
+Exactly-once output: sinks write through ``foreachBatch`` into a fresh folder
+``batch_id=<id>/attempt=<uuid>`` for every attempt of a micro-batch, and never
+delete anything.  A batch replayed after a restart writes another attempt with
+the same content; readers keep one committed attempt per batch id, so output is
+never doubled.  The checkpoint folder carries the source offsets and
+aggregation state across restarts.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,21 +85,21 @@ def parsed_records(lines: DataFrame) -> DataFrame:
     return al.parse_access_log(lines)
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+def _attempt_dir(root: str, batch_id: int) -> str:
+    return f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
 
 
 def snapshot_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Complete-mode sink: each batch's full result goes to its own batch folder."""
+    """Complete-mode sink: each batch's full result goes to a fresh attempt folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
+        batch.write.mode("errorifexists").parquet(_attempt_dir(out_dir, batch_id))
 
     return write
 
 
 def update_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Update-mode sink: changed keys of each batch go to its own batch folder."""
+    """Update-mode sink: changed keys of each batch go to a fresh attempt folder."""
     return snapshot_writer(out_dir)
 
 
@@ -107,11 +109,11 @@ def table_writer(records_dir: str, quarantine_dir: str) -> Callable[[DataFrame,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.filter("is_valid").select(*al.PARSED_COLUMNS).write.mode("overwrite").parquet(
-                _batch_dir(records_dir, batch_id)
+            batch.filter("is_valid").select(*al.PARSED_COLUMNS).write.mode("errorifexists").parquet(
+                _attempt_dir(records_dir, batch_id)
             )
-            batch.filter(~F.col("is_valid")).select(*al.QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-                _batch_dir(quarantine_dir, batch_id)
+            batch.filter(~F.col("is_valid")).select(*al.QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(
+                _attempt_dir(quarantine_dir, batch_id)
             )
         finally:
             batch.unpersist()
@@ -119,14 +121,6 @@ def table_writer(records_dir: str, quarantine_dir: str) -> Callable[[DataFrame,
     return write
 
 
-@dataclass
-class StreamRun:
-    name: str
-    checkpoint: str
-    output: str
-    mode: str
-
-
 def run_available(
     result: DataFrame,
     sink: Callable[[DataFrame, int], None],
@@ -161,26 +155,36 @@ def run_available(
             query.stop()
 
 
+def committed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows of one committed attempt per batch id (the smallest attempt name).
+
+    Attempts of one batch hold the same rows, so which one is kept does not
+    matter.  The chosen attempts form a table of one row per batch, which is
+    small and broadcast into a semi join.
+    """
+    rows = spark.read.parquet(out_dir)
+    chosen = rows.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """The complete result of the last batch written by :func:`snapshot_writer`."""
-    all_batches = spark.read.parquet(out_dir)
+    all_batches = committed(spark, out_dir)
     last = all_batches.agg(F.max("batch_id")).first()[0]
     return all_batches.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
 def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """Fold update-mode output: for every key the row of the latest batch that changed it."""
-    rows = spark.read.parquet(out_dir)
+    rows = committed(spark, out_dir)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def appended_table(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
-    """Rows appended by :func:`table_writer`, without the batch folder column."""
-    reader = spark.read
-    df = reader.parquet(out_dir)
-    df = df.drop("batch_id")
+    """Rows appended by :func:`table_writer`, one committed attempt per batch."""
+    df = committed(spark, out_dir).drop("batch_id")
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return df
