@@ -126,12 +126,16 @@ def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10)
     return spark.createDataFrame([result], schema)
 
 
-def connected_components(lines: DataFrame, col: str = "value", max_rounds: int = 100) -> DataFrame:
+def connected_components(lines: DataFrame, col: str = "value", max_rounds: int = 10_000) -> DataFrame:
     """``(hero_id, component_id)``: the smallest id in each node's undirected component.
 
-    Min-label propagation: every round each node takes the least label among
-    itself and its neighbours.  Labels are checkpointed each round and the loop
-    stops when no label changes.  Isolated nodes keep their own id.
+    Min-label propagation with pointer jumping.  Each round a node takes the
+    least label among itself and its neighbours, then the label of that label
+    (a smaller id of the same component), which shortens long paths quickly.
+    Labels only decrease and always name a node of the same component, so the
+    loop ends when no label changes; it raises instead of returning unfinished
+    labels if ``max_rounds`` is reached.  Labels are checkpointed every round.
+    Isolated nodes keep their own id.
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
@@ -145,16 +149,25 @@ def connected_components(lines: DataFrame, col: str = "value", max_rounds: int =
     labels = nodes_of(lines, col).select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         offered = undirected.join(labels, undirected["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label")
+            F.col("dst").alias("node"), F.col("label").alias("_offer")
         )
-        best = offered.groupBy("node").agg(F.min("label").alias("_offer"))
+        best = offered.groupBy("node").agg(F.min("_offer").alias("_offer"))
+        stepped = labels.join(best, "node", "left").select(
+            "node", F.least("label", F.coalesce("_offer", "label")).alias("_step"), F.col("label").alias("_old")
+        )
+        lookup = labels.select(F.col("node").alias("_step"), F.col("label").alias("_jump"))
         updated = (
-            labels.join(best, "node", "left")
-            .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"), (F.col("_offer") < F.col("label")).alias("_changed"))
+            stepped.join(lookup, "_step", "left")
+            .select(
+                "node",
+                F.least("_step", F.coalesce("_jump", "_step")).alias("label"),
+                "_old",
+            )
             .checkpoint(eager=True)
         )
         labels = updated.select("node", "label")
-        if updated.filter("_changed").isEmpty():
-            break
+        if updated.filter(F.col("label") < F.col("_old")).isEmpty():
+            undirected.unpersist()
+            return labels.select(F.col("node").alias("hero_id"), F.col("label").alias("component_id"))
     undirected.unpersist()
-    return labels.select(F.col("node").alias("hero_id"), F.col("label").alias("component_id"))
+    raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")

@@ -81,3 +81,9 @@ def test_components_isolated_and_chains(spark):
     values = ["9", "5 4", "4 3", "3 2", "7 8", "8 7 "]
     got = {r["hero_id"]: r["component_id"] for r in graph.connected_components(_lines(spark, values)).collect()}
     assert got == {9: 9, 5: 2, 4: 2, 3: 2, 2: 2, 7: 7, 8: 7}
+
+
+def test_components_long_chain(spark):
+    values = [f"{i} {i + 1}" for i in range(200, 0, -1)]
+    got = {r["hero_id"]: r["component_id"] for r in graph.connected_components(_lines(spark, values)).collect()}
+    assert got == {i: 1 for i in range(1, 202)}
