@@ -44,6 +44,20 @@ def read_log_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
     return reader.parquet(landing_dir)
 
 
+def read_text_log_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw lines of plain-text log files as they appear in ``log_dir``, with the file they came from.
+
+    Text files carry no line numbers, so ``line_no`` is NULL; the Parquet
+    landing folder of :func:`read_log_stream` keeps them.
+    """
+    reader = spark.readStream.option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(log_dir).select(
+        "value", F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no")
+    )
+
+
 def status_counts(lines: DataFrame) -> DataFrame:
     """Running lines per status; lines that do not parse count under NULL.  Complete mode."""
     parsed = al.parse_access_log(lines)
@@ -155,6 +169,32 @@ def run_available(
             query.stop()
 
 
+def start(
+    result: DataFrame,
+    name: str,
+    *,
+    checkpoint: str,
+    mode: str = "complete",
+    sink: str = "console",
+    options: dict[str, str] | None = None,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start a long-running named query on a built-in sink (console, parquet, memory, ...).
+
+    The caller owns the returned query: ``awaitTermination(timeout)`` bounds a
+    wait and ``stop()`` ends it cleanly.  A restart with the same checkpoint
+    resumes from the committed offsets and state.
+    """
+    writer = (
+        result.writeStream.queryName(name).outputMode(mode).format(sink).option("checkpointLocation", checkpoint)
+    )
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def committed(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows of one committed attempt per batch id (the smallest attempt name).
 

@@ -61,3 +61,17 @@ def test_table_sink_is_exactly_once(spark, tmp_path):
     records = st.appended_table(spark, f"{out}/records", al.PARSED_SCHEMA)
     assert sorted((r["file_name"], r["line_no"]) for r in records.collect()) == [("a", 1), ("b", 1)]
     assert st.appended_table(spark, f"{out}/quarantine").count() == 1
+
+
+def test_text_files_and_long_running_query(spark, tmp_path):
+    logs, ckpt = tmp_path / "logs", str(tmp_path / "ckpt")
+    logs.mkdir()
+    (logs / "a.log").write_text(LINE.format(h=1, d=1, hh=1, s=200) + "\njunk\n")
+    query = st.start(st.line_total(st.read_text_log_stream(spark, str(logs))), f"t_{uuid.uuid4().hex[:8]}",
+                     checkpoint=ckpt, mode="complete", sink="memory")
+    try:
+        query.processAllAvailable()
+        assert spark.sql(f"SELECT total FROM {query.name}").first()["total"] == 2
+    finally:
+        query.stop()
+    assert not query.isActive
