@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from conftest import rows_of
 from tessera.operators import access_log as al
 from tessera.operators import similarity
-from tessera.plans import heroes, movies, ratings, stations
+from tessera.plans import access, heroes, movies, ratings, stations, tweets
 
 
 @pytest.mark.parametrize("job", [movies.movie_rating_summary, stations.station_temp_extremes,
@@ -129,3 +129,17 @@ def test_pair_similarity_matches_brute_force(spark, seed):
     for key in want:
         assert got[key][0] == want[key][0]
         assert got[key][1:] == pytest.approx(want[key][1:], abs=1e-9)
+
+
+@pytest.mark.parametrize("job", [access.hourly_request_counts, access.clients_on_both_days,
+                                 ratings.ratings_snapshot_by_year, tweets.hashtag_daily_trends])
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001, job):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        a = rows_of(job(spark, sf0001).collect())
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        b = rows_of(job(spark, sf0001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert a == b and len(a) > 0
