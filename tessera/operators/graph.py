@@ -53,6 +53,12 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _edges_by_source(edges: DataFrame) -> DataFrame:
+    """Edges hash-partitioned by ``src`` and cached once, so every level's join on
+    ``src`` shuffles only the (smaller) frontier side, never the edges again."""
+    return _persist(edges.select("src", "dst").repartition("src"))
+
+
 def _expand(e: DataFrame, frontier: DataFrame, seen: list[DataFrame]) -> DataFrame:
     """Nodes one edge away from ``frontier`` that no earlier level holds, checkpointed."""
     reached = e.join(frontier, e["src"] == frontier["node"], "left_semi").select(F.col("dst").alias("node")).distinct()
@@ -72,7 +78,7 @@ def distances(edges: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    e = _persist(edges.select("src", "dst"))
+    e = _edges_by_source(edges)
     frontier = spark.createDataFrame([(int(source),)], "node long")
     levels = [frontier.select("node", F.lit(0).alias("distance"))]
     seen = [frontier]
@@ -103,7 +109,7 @@ def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10)
     if source == target:
         return spark.createDataFrame([(0, 0)], schema)
     checkpoint_root(spark)
-    e = _persist(edges.select("src", "dst"))
+    e = _edges_by_source(edges)
     frontier = spark.createDataFrame([(int(source),)], "node long")
     seen = [frontier]
     result = (None, 0)
@@ -140,7 +146,7 @@ def connected_components(lines: DataFrame, col: str = "value", max_rounds: int =
     spark = lines.sparkSession
     checkpoint_root(spark)
     directed = edges_from_adjacency(lines, col)
-    undirected = _persist(
+    undirected = _edges_by_source(
         directed.select("src", "dst")
         .unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .filter(F.col("src") != F.col("dst"))
