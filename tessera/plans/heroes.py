@@ -110,3 +110,15 @@ SELECT COALESCE(ng.hero_id, lg.hero_id) AS hero_id, COALESCE(ng.names, []) AS na
        COALESCE(lg.neighbours, CAST([] AS BIGINT[])) AS neighbours
 FROM ng FULL OUTER JOIN lg ON ng.hero_id = lg.hero_id
 """
+
+HERO_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_EDGES_CTE.strip()},
+und AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+nodes AS (SELECT src AS node FROM rows UNION SELECT CAST(UNNEST(nb) AS BIGINT) FROM rows),
+reach(node, r) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT reach.node, und.b FROM reach JOIN und ON und.a = reach.r
+)
+SELECT node AS hero_id, MIN(r) AS component_id FROM reach GROUP BY node
+"""
