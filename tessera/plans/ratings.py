@@ -31,10 +31,11 @@ def user_order() -> list[Column]:
     return [F.asc_nulls_first("rated_at"), F.asc("movie_id"), F.asc_nulls_first("rating")]
 
 
-def write_split_sets(df: DataFrame, out_dir: str, split_col: str) -> None:
+def write_split_sets(df: DataFrame, out_dir: str, *split_cols: str) -> None:
     """Tab-separated files per split value; every file sorted by user_id, then movie_id."""
     writers.write_delimited(
-        df.select(*RATING_COLUMNS, split_col), out_dir, sep="\t", sort_by=["user_id", "movie_id"], partition_by=[split_col]
+        df.select(*RATING_COLUMNS, *split_cols), out_dir, sep="\t", sort_by=["user_id", "movie_id"],
+        partition_by=list(split_cols),
     )
 
 
@@ -43,13 +44,19 @@ def five_folds(ratings: DataFrame, k: int = 5) -> DataFrame:
 
 
 def write_fold_sets(folded: DataFrame, out_dir: str, k: int = 5) -> None:
-    """``test/fold=i`` holds fold i; ``base/fold=i`` holds every other fold's rows."""
-    write_split_sets(folded, f"{out_dir}/test", "fold")
-    base = folded.select(
-        *RATING_COLUMNS,
-        F.explode(F.filter(F.sequence(F.lit(1), F.lit(k)), lambda f: f != F.col("fold"))).alias("base_of"),
-    ).withColumnRenamed("base_of", "fold")
-    write_split_sets(base, f"{out_dir}/base", "fold")
+    """``set=test/fold=i`` holds fold i and ``set=base/fold=i`` every other fold's rows.
+
+    Both sets go out in one job: each row appears once as test of its own fold
+    and once as base of each other fold.
+    """
+    roles = F.transform(
+        F.sequence(F.lit(1), F.lit(k)),
+        lambda f: F.struct(F.when(f == F.col("fold"), "test").otherwise("base").alias("set"), f.alias("fold")),
+    )
+    exploded = folded.select(*RATING_COLUMNS, F.explode(roles).alias("_r")).select(
+        *RATING_COLUMNS, F.col("_r.set").alias("set"), F.col("_r.fold").alias("fold")
+    )
+    write_split_sets(exploded, out_dir, "set", "fold")
 
 
 def rating_five_folds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -75,3 +75,14 @@ def test_sample_with_replacement_draws_exactly_n(spark):
     out = sampling.sample_n_with_replacement(df, 50, 3)
     vals = [r["v"] for r in out.collect()]
     assert len(vals) == 50 and set(vals) <= set(range(10)) and len(set(vals)) < 50
+
+
+def test_fold_files_hold_test_and_base_sets(spark, sf0001, tmp_path):
+    out = str(tmp_path / "folds")
+    folded = ratings.rating_five_folds(spark, sf0001, out_dir=out)
+    n = folded.count()
+    back = spark.read.option("sep", "\t").csv(out)
+    for k in range(1, 6):
+        test = back.filter((F.col("set") == "test") & (F.col("fold") == k)).count()
+        base = back.filter((F.col("set") == "base") & (F.col("fold") == k)).count()
+        assert test == folded.filter(F.col("fold") == k).count() and test + base == n
