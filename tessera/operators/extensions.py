@@ -71,6 +71,23 @@ def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schem
     return df.mapInPandas(run, schema)
 
 
+# Largest table moved to local pandas by to_pandas; bigger tables raise instead of being cut.
+PANDAS_ROWS = 1_000_000
+
+
+def from_pandas(spark: SparkSession, pdf: pd.DataFrame, schema: str | None = None) -> DataFrame:
+    """A Spark table from a local pandas frame (Arrow transfer)."""
+    return spark.createDataFrame(pdf, schema) if schema else spark.createDataFrame(pdf)
+
+
+def to_pandas(df: DataFrame, max_rows: int = PANDAS_ROWS) -> pd.DataFrame:
+    """A small Spark table as local pandas; raises when it holds more than ``max_rows`` rows."""
+    probe = df.limit(max_rows + 1)
+    if probe.count() > max_rows:
+        raise ValueError(f"table has more than {max_rows} rows; aggregate it before moving it to pandas")
+    return df.toPandas()
+
+
 def to_pandas_on_spark(df: DataFrame, index_col: str | None = None):
     """A distributed indexed frame (pandas API on Spark)."""
     return df.pandas_api(index_col=index_col)

@@ -189,9 +189,16 @@ def histogram_edges(df: DataFrame, col: str, edges: list[float]) -> DataFrame:
     ).orderBy("bucket")
 
 
-def collect_by(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
-    """All values per key as one ascending array (repeats kept, NULL values dropped)."""
-    return df.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(out))
+def collect_by(df: DataFrame, key: str, value: str, out: str, *, keep_nulls: bool = False) -> DataFrame:
+    """All values per key as one ascending array (repeats kept).
+
+    ``collect_list`` skips NULLs; with ``keep_nulls`` each value is wrapped in a
+    struct so NULLs survive, and they sort first.
+    """
+    if not keep_nulls:
+        return df.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(out))
+    wrapped = F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"))))
+    return df.groupBy(key).agg(F.transform(wrapped, lambda s: s["v"]).alias(out))
 
 
 def as_map(df: DataFrame, key: str, value: str, out: str = "counts") -> DataFrame:

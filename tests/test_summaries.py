@@ -113,3 +113,21 @@ def test_histogram_given_edges(spark):
     df = spark.createDataFrame([(0.0,), (5.0,), (10.0,), (11.0,), (None,)], "amount double")
     rows = summaries.histogram_edges(df, "amount", [0, 5, 10]).collect()
     assert [(r["bucket"], r["n"]) for r in rows] == [(1, 1), (2, 2)]
+
+
+def test_collect_by_can_keep_nulls(spark):
+    df = spark.createDataFrame([(1, 5), (1, None), (1, 2)], "k long, v long")
+    assert summaries.collect_by(df, "k", "v", "vs").first()["vs"] == [2, 5]
+    assert summaries.collect_by(df, "k", "v", "vs", keep_nulls=True).first()["vs"] == [None, 2, 5]
+
+
+def test_pandas_round_trip_is_bounded(spark):
+    import pandas as pd
+    import pytest
+
+    from tessera.operators import extensions
+
+    df = extensions.from_pandas(spark, pd.DataFrame({"a": [1, 2, 3]}))
+    assert extensions.to_pandas(df)["a"].tolist() == [1, 2, 3]
+    with pytest.raises(ValueError):
+        extensions.to_pandas(df, max_rows=2)
