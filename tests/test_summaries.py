@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tessera.functions.dates import yyyymmdd_to_date
 from tessera.operators import summaries
 
@@ -106,7 +104,6 @@ def test_value_counts_keeps_null_group(spark):
     rows = summaries.value_counts(df, "age", "people").collect()
     assert [(r["age"], r["people"]) for r in rows] == [(None, 1), (1, 2)]
     assert summaries.count_rows(df).first()["n"] == 3
-    assert F is not None
 
 
 def test_histogram_given_edges(spark):
