@@ -110,10 +110,17 @@ class IngestResult:
     clean_rows: int
     collapsed_repeats: int
     quarantined_rows: int
+    invalid_rows: int
 
     @property
     def reconciles(self) -> bool:
-        return self.clean_rows + self.collapsed_repeats + self.quarantined_rows == self.input_rows
+        """Written quarantine equals the counted invalid rows, the clean table is no larger
+        than the valid rows, and clean + collapsed repeats + quarantined = input."""
+        return (
+            self.quarantined_rows == self.invalid_rows
+            and self.collapsed_repeats >= 0
+            and self.clean_rows + self.collapsed_repeats + self.quarantined_rows == self.input_rows
+        )
 
 
 def invalid_reason(rating: Column, rated_at: Column) -> Column:
@@ -142,10 +149,13 @@ def ingest_ratings(raw: DataFrame, out_dir: str) -> IngestResult:
     ).parquet(f"{out_dir}/clean")
     clean = spark.read.parquet(f"{out_dir}/clean")
     quarantine = spark.read.parquet(f"{out_dir}/quarantine")
-    counts = typed.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNotNull()).alias("q")).first()
-    clean_rows = clean.count()
-    valid_rows = counts["n"] - counts["q"]
-    return IngestResult(clean, quarantine, counts["n"], clean_rows, valid_rows - clean_rows, counts["q"])
+    # Input-side counts are measured independently of the written tables, so a
+    # lost or doubled write shows up as a mismatch.
+    counted = typed.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNotNull()).alias("q")).first()
+    clean_rows, quarantined = clean.count(), quarantine.count()
+    valid_rows = counted["n"] - counted["q"]
+    return IngestResult(clean, quarantine, counted["n"], clean_rows, valid_rows - clean_rows, quarantined,
+                        counted["q"])
 
 
 def ratings_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
