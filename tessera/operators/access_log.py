@@ -204,7 +204,21 @@ def size_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def distinct_clients_per_day(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return log.groupBy(F.to_date("event_time").alias("day")).agg(
-        F.approx_count_distinct("host", rsd).alias("clients")
-    )
+def distinct_clients_per_day(log: DataFrame, rsd: float = 0.01, exact_below: int = 500) -> DataFrame:
+    """Distinct hosts per UTC day from a HyperLogLog++ sketch per day.
+
+    There is one estimate per day, so the estimates come to the driver; only if
+    some day is estimated below ``exact_below`` (where a register collision is
+    a large share of the count) are those days recounted exactly.  On large
+    logs no day is that small and the log is parsed once.
+    """
+    spark = log.sparkSession
+    days = log.withColumn("day", F.to_date("event_time"))
+    estimates = days.groupBy("day").agg(F.approx_count_distinct("host", rsd).alias("clients")).collect()
+    small = [r["day"] for r in estimates if r["clients"] < exact_below]
+    large = [(r["day"], r["clients"]) for r in estimates if r["clients"] >= exact_below]
+    out = spark.createDataFrame(large, "day date, clients long")
+    if small:
+        exact = days.filter(F.col("day").isin(small)).groupBy("day").agg(F.count_distinct("host").alias("clients"))
+        out = out.unionByName(exact)
+    return out

@@ -118,9 +118,12 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.value_counts(tables.ratings(spark, data_dir), "rating", "n", drop_null=True)
 
 
-def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie (one sketch per movie, merged map-side)."""
-    return summaries.distinct_count_by(tables.ratings(spark, data_dir), "movie_id", "user_id", "raters", approx_rsd=rsd)
+def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.02, exact_below: int = 2000) -> DataFrame:
+    """Distinct raters per movie: a HyperLogLog++ sketch per movie (merged map-side), with
+    movies estimated below ``exact_below`` recounted exactly so small counts stay within 10 %."""
+    return summaries.distinct_count_by(
+        tables.ratings(spark, data_dir), "movie_id", "user_id", "raters", approx_rsd=rsd, exact_below=exact_below
+    )
 
 
 def user_movie_lists(spark: SparkSession, data_dir: str) -> DataFrame:
