@@ -91,11 +91,12 @@ def number_within(
     execution.
     """
     indexed = with_index(df, [F.col(key), *_order_cols(order)], "_tessera_gix")
-    first = indexed.groupBy(key).agg(F.min("_tessera_gix").alias("_tessera_first"))
+    first = indexed.groupBy(F.col(key).alias("_tessera_key")).agg(F.min("_tessera_gix").alias("_tessera_first"))
+    # Null-safe: rows whose key is NULL form one group and are kept.
     return (
-        indexed.join(first, key)
+        indexed.join(first, indexed[key].eqNullSafe(first["_tessera_key"]))
         .withColumn(name, (F.col("_tessera_gix") - F.col("_tessera_first") + 1).cast("int"))
-        .drop("_tessera_gix", "_tessera_first")
+        .drop("_tessera_gix", "_tessera_first", "_tessera_key")
     )
 
 

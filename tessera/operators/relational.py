@@ -86,9 +86,11 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_
     row per key and side.
     """
     lg = left.groupBy(key).agg(F.sort_array(F.collect_list(left_value)).alias(left_out))
-    rg = right.groupBy(key).agg(F.sort_array(F.collect_list(right_value)).alias(right_out))
-    return lg.join(rg, key, "full").select(
-        key,
+    rg = right.groupBy(F.col(key).alias("_tessera_key")).agg(F.sort_array(F.collect_list(right_value)).alias(right_out))
+    # Null-safe: a NULL key is one group on each side, as in pair-RDD cogroup.
+    joined = lg.join(rg, lg[key].eqNullSafe(rg["_tessera_key"]), "full")
+    return joined.select(
+        F.coalesce(lg[key], rg["_tessera_key"]).alias(key),
         F.coalesce(left_out, F.array().cast(lg.schema[left_out].dataType)).alias(left_out),
         F.coalesce(right_out, F.array().cast(rg.schema[right_out].dataType)).alias(right_out),
     )

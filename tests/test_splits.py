@@ -86,3 +86,9 @@ def test_fold_files_hold_test_and_base_sets(spark, sf0001, tmp_path):
         test = back.filter((F.col("set") == "test") & (F.col("fold") == k)).count()
         base = back.filter((F.col("set") == "base") & (F.col("fold") == k)).count()
         assert test == folded.filter(F.col("fold") == k).count() and test + base == n
+
+
+def test_number_within_keeps_null_keys(spark):
+    df = spark.createDataFrame([(None, 2), (None, 1), ("a", 5)], "k string, t int")
+    rows = sorted((r["k"] or "", r["t"], r["seq"]) for r in indexing.number_within(df, "k", ["t"], "seq").collect())
+    assert rows == [("", 1, 1), ("", 2, 2), ("a", 5, 1)]

@@ -128,3 +128,12 @@ def test_pandas_round_trip_is_bounded(spark):
     assert extensions.to_pandas(df)["a"].tolist() == [1, 2, 3]
     with pytest.raises(ValueError):
         extensions.to_pandas(df, max_rows=2)
+
+
+def test_cogroup_keeps_both_sides_and_null_keys(spark):
+    from tessera.operators import relational
+
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (None, "n"), (2, "c")], "k int, v string")
+    right = spark.createDataFrame([(1, 10), (3, 30), (None, 0)], "k int, w int")
+    got = {r["k"]: (r["vs"], r["ws"]) for r in relational.cogroup(left, right, "k", "v", "w", "vs", "ws").collect()}
+    assert got == {1: (["a", "b"], [10]), 2: (["c"], []), 3: ([], [30]), None: (["n"], [0])}
