@@ -73,3 +73,29 @@ def test_table_snapshot_round_trip(spark, tmp_path):
     writers.write_table(df, out, partition_by=["v"])
     back = spark.read.parquet(out)
     assert sorted((r["k"], r["v"]) for r in back.collect()) == [(1, None), (2, "x")]
+
+
+def test_year_snapshot_reads_back_as_input(spark, sf0001, tmp_path):
+    from collections import Counter
+
+    from tessera.plans import ratings
+    from tessera.sources import tables
+
+    r = tables.ratings(spark, sf0001)
+    out = str(tmp_path / "by_year")
+    counts = ratings.snapshot_by_year(r, out)
+    back = spark.read.parquet(out).select(*r.columns)
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, r.collect()))
+    assert sum(x["n"] for x in counts.collect()) == r.count()
+
+
+def test_parse_job_writes_records_and_quarantine(spark, sf0001, tmp_path):
+    from tessera.operators.access_log import PARSED_SCHEMA
+    from tessera.plans import access
+    from tessera.sources import tables
+
+    lines = tables.access_lines(spark, sf0001)
+    result = access.parse_to_tables(lines, str(tmp_path / "parsed"))
+    assert result.reconciles and result.quarantined_rows > 0 and result.valid_rows > 0
+    assert result.records.schema == PARSED_SCHEMA
+    assert result.quarantine.columns == ["file_name", "line_no", "value"]
