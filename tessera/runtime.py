@@ -48,15 +48,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/tessera-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the local file API."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of one Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
