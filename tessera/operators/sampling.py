@@ -15,13 +15,24 @@ def sample(df: DataFrame, fraction: float, seed: int, *, replace: bool = False)
     return df.sample(withReplacement=replace, fraction=fraction, seed=seed)
 
 
+# Up to this many rows, sample_n merges per-task top-n lists in one task; above it the
+# rows are numbered by their random key across range partitions instead.
+SAMPLE_N_MERGE_ROWS = 100_000
+
+
 def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, rows)`` rows uniformly without replacement.
 
-    Rows take a seeded random key and the ``n`` smallest keys win; Spark runs
-    this as a per-task top-n followed by a merge of at most ``n`` rows per task.
+    Rows take a seeded random key and the ``n`` smallest keys win.  For modest
+    ``n`` Spark runs this as a per-task top-n and one merge of at most ``n`` rows
+    per task; for large ``n`` the rows are numbered by key over range
+    partitions (no single task holds the sample) and positions below ``n`` kept.
     """
-    return df.withColumn("_tessera_r", F.rand(seed)).orderBy("_tessera_r").limit(n).drop("_tessera_r")
+    keyed = df.withColumn("_tessera_r", F.rand(seed))
+    if n <= SAMPLE_N_MERGE_ROWS:
+        return keyed.orderBy("_tessera_r").limit(n).drop("_tessera_r")
+    numbered = with_index(keyed, ["_tessera_r"], "_tessera_pos")
+    return numbered.filter(F.col("_tessera_pos") < n).drop("_tessera_r", "_tessera_pos")
 
 
 def sample_n_with_replacement(df: DataFrame, n: int, seed: int) -> DataFrame:

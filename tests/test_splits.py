@@ -92,3 +92,10 @@ def test_number_within_keeps_null_keys(spark):
     df = spark.createDataFrame([(None, 2), (None, 1), ("a", 5)], "k string, t int")
     rows = sorted((r["k"] or "", r["t"], r["seq"]) for r in indexing.number_within(df, "k", ["t"], "seq").collect())
     assert rows == [("", 1, 1), ("", 2, 2), ("a", 5, 1)]
+
+
+def test_large_sample_n_uses_distributed_numbering(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "SAMPLE_N_MERGE_ROWS", 10)
+    df = spark.range(0, 500).select(F.col("id").alias("v"))
+    out = [r["v"] for r in sampling.sample_n(df, 120, 4).collect()]
+    assert len(out) == 120 and len(set(out)) == 120 and set(out) <= set(range(500))
