@@ -104,7 +104,7 @@ def approx_response_size_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_distinct_clients_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return al.distinct_clients_per_day(_log(spark, data_dir))
+    return al.distinct_clients_per_day(tables.access_lines(spark, data_dir))
 
 
 _RE = al.ACCESS_LINE.replace("'", "''")
