@@ -49,3 +49,10 @@ def test_occurrence_ids_are_unique_and_complete(spark, sf001):
     assert None not in ids and len(set(ids)) == len(ids)
     _, exact = duck_rows(tweets.TWEET_HASHTAGS_SQL, sf001)
     assert Counter((r["tweet_id"], r["hashtag"]) for r in rows) == Counter(exact)
+
+
+def test_small_days_are_counted_exactly(spark, sf0001):
+    got = {r["day"].isoformat(): r["clients"] for r in access.approx_distinct_clients_per_day(spark, sf0001).collect()}
+    sql = f"WITH {access.PARSED_CTE} SELECT CAST(event_time AS DATE), COUNT(DISTINCT host) FROM parsed GROUP BY 1"
+    _, exact = duck_rows(sql, sf0001)
+    assert got == dict(exact)
