@@ -8,9 +8,6 @@ the session time zone.
 
 from __future__ import annotations
 
-import datetime as dt
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -207,45 +204,8 @@ def size_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def _logged_date_tokens(days: list, spread: int = 5) -> list[str]:
-    """``dd/Mon/yyyy`` texts of every date within ``spread`` days of the given UTC days.
-
-    The logged offset is at most 99:59, so a line whose UTC day is D carries a
-    logged date within five days of D.
-    """
-    months = _MONTHS.split("|")
-    tokens = set()
-    for day in days:
-        for shift in range(-spread, spread + 1):
-            d = day + dt.timedelta(days=shift)
-            tokens.add(f"[{d.day:02d}/{months[d.month - 1]}/{d.year:04d}:")
-    return sorted(tokens)
-
-
-def distinct_clients_per_day(lines: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Distinct hosts per UTC day of the valid lines, from a HyperLogLog++ sketch per day.
-
-    There is one estimate per day, so the estimates come to the driver.  Days
-    estimated below ``exact_below`` (where one register collision is a large
-    share of the count) are recounted exactly; that pass first keeps only raw
-    lines whose logged date can fall on those days, a substring test, so the
-    regex parse runs on a small slice of the log.
-    """
-    spark = lines.sparkSession
-    days = valid_requests(lines).select(F.to_date("event_time").alias("day"), "host")
-    estimates = days.groupBy("day").agg(F.approx_count_distinct("host", rsd).alias("clients")).collect()
-    small = [r["day"] for r in estimates if r["clients"] < exact_below]
-    large = [(r["day"], r["clients"]) for r in estimates if r["clients"] >= exact_below]
-    out = spark.createDataFrame(large, "day date, clients long")
-    if small:
-        tokens = _logged_date_tokens(small)
-        near = lines.filter(functools.reduce(lambda a, b: a | b, [F.col("value").contains(t) for t in tokens]))
-        exact = (
-            valid_requests(near)
-            .select(F.to_date("event_time").alias("day"), "host")
-            .filter(F.col("day").isin(small))
-            .groupBy("day")
-            .agg(F.count_distinct("host").alias("clients"))
-        )
-        out = out.unionByName(exact)
-    return out
+def distinct_clients_per_day(log: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct hosts per UTC day from one HLL sketch per day (about 0.8 % error with
+    ``lg_k = 14``; days with few hosts are counted exactly as coupon lists)."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_k))
+    return log.groupBy(F.to_date("event_time").alias("day")).agg(estimate.alias("clients"))

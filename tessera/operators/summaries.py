@@ -60,24 +60,20 @@ def value_counts(df: DataFrame, col: str, out: str = "n", *, drop_null: bool = F
     return rows.groupBy(col).agg(F.count(F.lit(1)).alias(out)).orderBy(F.asc_nulls_first(col))
 
 
-def distinct_count_by(df: DataFrame, key: str, col: str, out: str, *, approx_rsd: float | None = None,
-                      exact_below: int = 0) -> DataFrame:
-    """Distinct values of ``col`` per key; HyperLogLog++ when ``approx_rsd`` is given.
-
-    Sketches lose whole units to register collisions at small counts (one
-    collision is 10 % of 10), so with ``exact_below`` the keys whose estimate is
-    below that bound are recounted exactly.  Only those keys' rows take part in
-    the exact count; large keys keep the sketch, whose relative error there is
-    about ``approx_rsd``.
+def distinct_count_by(df: DataFrame, key: str, col: str, out: str, *, sketch_lg_k: int | None = None) -> DataFrame:
+    """Distinct values of ``col`` per key; an HLL sketch estimate when ``sketch_lg_k`` is given.
+
+    The sketch (Apache DataSketches HLL, ``2^lg_k`` registers) keeps small
+    groups as compact coupon lists, which count exactly and weigh a few bytes
+    per value, and switches a group to fixed-size registers only once it grows;
+    so many small groups stay cheap to shuffle, and a huge group costs a few
+    kilobytes per task.  Relative error for large groups is about
+    ``1.04 / sqrt(2^lg_k)``.
     """
-    if not approx_rsd:
+    if sketch_lg_k is None:
         return df.groupBy(key).agg(F.count_distinct(col).alias(out))
-    estimate = df.groupBy(key).agg(F.approx_count_distinct(col, approx_rsd).alias(out))
-    if exact_below <= 0:
-        return estimate
-    small = estimate.filter(F.col(out) < exact_below).select(key)
-    exact = df.join(small, key, "left_semi").groupBy(key).agg(F.count_distinct(col).alias(out))
-    return estimate.filter(F.col(out) >= exact_below).unionByName(exact)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(col, sketch_lg_k))
+    return df.groupBy(key).agg(estimate.alias(out))
 
 
 def _packed(value: Column, date_int: Column) -> Column:

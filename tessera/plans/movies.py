@@ -118,12 +118,13 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.value_counts(tables.ratings(spark, data_dir), "rating", "n", drop_null=True)
 
 
-def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.02, exact_below: int = 2000) -> DataFrame:
-    """Distinct raters per movie: a HyperLogLog++ sketch per movie (merged map-side), with
-    movies estimated below ``exact_below`` recounted exactly so small counts stay within 10 %."""
-    return summaries.distinct_count_by(
-        tables.ratings(spark, data_dir), "movie_id", "user_id", "raters", approx_rsd=rsd, exact_below=exact_below
-    )
+def approx_distinct_raters(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
+    """Distinct raters per movie from one HLL sketch per movie, merged map-side.
+
+    With ``lg_k = 12`` the error for popular movies is about 1.6 % (10 % is six
+    standard errors); movies with few raters are held as exact coupon lists.
+    """
+    return summaries.distinct_count_by(tables.ratings(spark, data_dir), "movie_id", "user_id", "raters", sketch_lg_k=lg_k)
 
 
 def user_movie_lists(spark: SparkSession, data_dir: str) -> DataFrame:
