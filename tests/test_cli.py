@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tessera import cli
 
 
@@ -18,3 +20,10 @@ def test_runs_a_job_to_parquet(spark, sf0001, tmp_path, capsys):
     assert spark.read.parquet(out).count() > 0
     assert cli.main(["--list"]) == 0
     assert "top_rated_movies" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", sorted(cli.jobs()))
+def test_every_job_runs_on_the_smallest_tables(spark, sf0001, name):
+    df = cli.jobs()[name](spark, sf0001)
+    df.write.format("noop").mode("overwrite").save()
+    assert df.columns and len(df.columns) == len(set(df.columns))
