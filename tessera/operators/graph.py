@@ -132,48 +132,42 @@ def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10)
     return spark.createDataFrame([result], schema)
 
 
-def connected_components(lines: DataFrame, col: str = "value", max_rounds: int = 10_000) -> DataFrame:
-    """``(hero_id, component_id)``: the smallest id in each node's undirected component.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, label)``: the smallest node of each component of the undirected graph ``(src, dst)``.
 
     Min-label propagation with pointer jumping.  Each round a node takes the
     least label among itself and its neighbours, then the label of that label
-    (a smaller id of the same component), which shortens long paths quickly.
-    Labels only decrease and always name a node of the same component, so the
-    loop ends when no label changes; it raises instead of returning unfinished
-    labels if ``max_rounds`` is reached.  Labels are checkpointed every round.
-    Isolated nodes keep their own id.
+    (a smaller node of the same component), which shortens long paths quickly.
+    Labels only fall and always name a node of the same component, so the loop
+    ends when none changes.  Edges are checkpointed once and labels every round.
+    Edges of a hub stay spread over many tasks: nothing is partitioned by node
+    ahead of the joins, whose large partitions adaptive execution splits.
     """
-    spark = lines.sparkSession
-    checkpoint_root(spark)
-    directed = edges_from_adjacency(lines, col)
-    undirected = _edges_by_source(
-        directed.select("src", "dst")
-        .unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .filter(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-    labels = nodes_of(lines, col).select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = undirected.join(labels, undirected["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("_offer")
-        )
+    checkpoint_root(edges.sparkSession)
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = both.distinct().checkpoint(eager=True)
+    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    while True:
+        offered = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), F.col("label").alias("_offer"))
         best = offered.groupBy("node").agg(F.min("_offer").alias("_offer"))
-        stepped = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", "label")).alias("_step"), F.col("label").alias("_old")
-        )
+        stepped = labels.join(best, "node").select("node", F.least("label", "_offer").alias("_step"), F.col("label").alias("_old"))
         lookup = labels.select(F.col("node").alias("_step"), F.col("label").alias("_jump"))
         updated = (
-            stepped.join(lookup, "_step", "left")
-            .select(
-                "node",
-                F.least("_step", F.coalesce("_jump", "_step")).alias("label"),
-                "_old",
-            )
+            stepped.join(lookup, "_step")
+            .select("node", F.least("_step", "_jump").alias("label"), "_old")
             .checkpoint(eager=True)
         )
         labels = updated.select("node", "label")
         if updated.filter(F.col("label") < F.col("_old")).isEmpty():
-            undirected.unpersist()
-            return labels.select(F.col("node").alias("hero_id"), F.col("label").alias("component_id"))
-    undirected.unpersist()
-    raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
+            return labels
+
+
+def connected_components(lines: DataFrame, col: str = "value") -> DataFrame:
+    """``(hero_id, component_id)``: the smallest id in each node's undirected component.
+
+    Isolated nodes keep their own id.
+    """
+    nodes = nodes_of(lines, col)
+    own = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
+    labels = component_labels(edges_from_adjacency(lines, col).unionByName(own))
+    return labels.select(F.col("node").alias("hero_id"), F.col("label").alias("component_id"))
