@@ -19,7 +19,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tessera.llm import scanning
 
 #: Pieces kept by one Python worker; beyond this the store starts afresh.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 300_000
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 _LETTER = scanning.byte_class((65, 90), (97, 122))
