@@ -32,23 +32,24 @@ def word_features(chunk: scanning.Chunk) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), (np.concatenate(grams) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def examples(column: pa.Array, labels: np.ndarray) -> Iterator[tuple[np.ndarray, float, int]]:
+def feature_sets(column: pa.Array) -> Iterator[np.ndarray]:
+    """Distinct features of each text."""
     for chunk in scanning.chunks(column):
         text, feature = word_features(chunk)
         order = np.argsort(text, kind="stable")
         bounds = np.searchsorted(text[order], np.arange(len(chunk) + 1))
-        for i in range(len(chunk)):
-            yield np.unique(feature[order[bounds[i] : bounds[i + 1]]]), 1.0, int(labels[chunk.first + i])
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            yield np.unique(feature[order[a:b]]).astype(np.int32)
 
 
 def fit(column: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Feature numbers with a weight, their weights, and the bias."""
-    rows = list(examples(column, labels))
-    texts = np.zeros(1 << BITS, dtype=np.int64)
-    for features, _, _ in rows:
+    texts = np.zeros(1 << BITS, dtype=np.int32)
+    for features in feature_sets(column):
         texts[features] += 1
-    rows = [(features[texts[features] >= MIN_TEXTS], value, label) for features, value, label in rows]
-    model = train(Ftrl(1 << BITS, alpha=1.0, l1=2.0, l2=0.0), rows, epochs=4)
+    # The texts are read twice, so that rare features never fill the memory.
+    examples = [(f[texts[f] >= MIN_TEXTS], 1.0, int(y)) for f, y in zip(feature_sets(column), labels, strict=True)]
+    model = train(Ftrl(1 << BITS, alpha=1.0, l1=2.0, l2=0.0), examples, epochs=4)
     weights = model.weights(slice(0, -1))[:, 0]
     used = np.flatnonzero(weights)
     return used, weights[used], float(model.bias()[0])
