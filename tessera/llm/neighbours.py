@@ -73,7 +73,7 @@ def _compare(k: int, left: pa.Table, right: pa.Table) -> pa.Table:
     """The ``k`` nearest of the vectors ``right`` for each query of ``left``, ties included."""
     found: list[tuple[int, list[int], float]] = []
     if left.num_rows and right.num_rows:
-        queries, vectors, ids = _matrix(left.column("vector")), _matrix(right.column("vector")), right.column("ids").to_pylist()
+        queries, vectors, ids = _matrix(left.column("sought")), _matrix(right.column("vector")), right.column("ids").to_pylist()
         near = (queries**2).sum(axis=1)[:, None] + (vectors**2).sum(axis=1) - 2 * queries @ vectors.T
         kth = np.partition(near, min(k, len(vectors)) - 1, axis=1)[:, min(k, len(vectors)) - 1]
         slack = 1e-9 * (np.abs(near).max() + 1)
@@ -101,7 +101,8 @@ def _search(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
         .withColumn("v_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("v_blocks") - 1)))
     )
     key = [*cell, "v_block", "q_block"]
-    left, right = (x.select(*key, *c).groupBy(*key) for x, c in ((queries, ("query", "vector")), (vectors, ("ids", "vector"))))
+    left = queries.select(*key, "query", F.col("vector").alias("sought")).groupBy(*key)
+    right = vectors.select(*key, "ids", "vector").groupBy(*key)
     return left.cogroup(right).applyInArrow(lambda a, b: _compare(k, a, b), "query long, ids array<bigint>, score double")
 
 
