@@ -7,15 +7,14 @@ and per-partition code through ``mapInPandas``.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
-_HASHTAG_PY = re.compile(r"#[^\W]+")  # Python's \w is Unicode-aware: letters, digits, underscore
+from tessera.functions.bands import AGE_EDGES, AGE_LABELS
 
 
 def arrow_udf(fn: Callable, return_type: str) -> Callable[..., Column]:
@@ -35,30 +34,15 @@ def register_udtf(spark: SparkSession, name: str, table_function) -> None:
     spark.udtf.register(name, table_function)
 
 
-def count_hashtags_py(text: str | None) -> int:
-    """Python version of the hashtag count, for use as a UDF."""
-    if not text:
-        return 0
-    return len(_HASHTAG_PY.findall(text))
+def each_value(find: Callable[[str], Iterable[str]], column: str):
+    """A table function from ``find``: one row per string that it returns for a text, none for NULL."""
 
+    class EachValue:
+        def eval(self, text: str | None):
+            for value in find(text) if text is not None else ():
+                yield (value,)
 
-@udtf(returnType="hashtag: string")
-class HashtagExtractor:
-    """Table function: one row per hashtag occurrence of a text, as written."""
-
-    def eval(self, text: str | None):
-        if text:
-            for tag in _HASHTAG_PY.findall(text):
-                yield (tag,)
-
-
-def lateral_hashtags(spark: SparkSession, posts: DataFrame, key: str = "tweet_id", col: str = "text") -> DataFrame:
-    """``posts`` joined laterally with :class:`HashtagExtractor`; tag-free posts disappear."""
-    spark.udtf.register("tessera_hashtags", HashtagExtractor)
-    return spark.sql(
-        f"SELECT p.{key}, t.hashtag FROM {{posts}} AS p, LATERAL tessera_hashtags(p.{col}) AS t",
-        posts=posts,
-    )
+    return udtf(EachValue, returnType=f"{column}: string")
 
 
 def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
@@ -71,23 +55,6 @@ def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schem
     return df.mapInPandas(run, schema)
 
 
-# Largest table moved to local pandas by to_pandas; bigger tables raise instead of being cut.
-PANDAS_ROWS = 1_000_000
-
-
-def from_pandas(spark: SparkSession, pdf: pd.DataFrame, schema: str | None = None) -> DataFrame:
-    """A Spark table from a local pandas frame (Arrow transfer)."""
-    return spark.createDataFrame(pdf, schema) if schema else spark.createDataFrame(pdf)
-
-
-def to_pandas(df: DataFrame, max_rows: int = PANDAS_ROWS) -> pd.DataFrame:
-    """A small Spark table as local pandas; raises when it holds more than ``max_rows`` rows."""
-    probe = df.limit(max_rows + 1)
-    if probe.count() > max_rows:
-        raise ValueError(f"table has more than {max_rows} rows; aggregate it before moving it to pandas")
-    return df.toPandas()
-
-
 def to_pandas_on_spark(df: DataFrame, index_col: str | None = None):
     """A distributed indexed frame (pandas API on Spark)."""
     return df.pandas_api(index_col=index_col)
@@ -129,43 +96,19 @@ def fold(
     return df.mapInPandas(partial, schema).coalesce(1).mapInPandas(combine, schema)
 
 
-def describe_member(row):
-    """One-line description of a member row (used with a row-wise ``apply``)."""
-    if row["age"] is None or pd.isna(row["age"]):
-        return None
-    return f"{row['name']} is of age {int(row['age'])}"
-
-
-def age_band_py(age):
-    """Python version of the age bands, for ``Series.apply``."""
-    if age is None or pd.isna(age):
-        return None
-    if age < 30:
-        return "Twenties"
-    if age < 40:
-        return "Thirties"
-    if age < 50:
-        return "Forties"
-    return "Fifties"
-
+def member_profiles(batch: pd.DataFrame) -> pd.DataFrame:
+    """Age in ten years, age group and description of a batch of members; NULL where the age is."""
+    age = batch["age"].astype("Int64")
+    group = pd.cut(batch["age"].astype("float64"), [-float("inf"), *AGE_EDGES, float("inf")], right=False, labels=list(AGE_LABELS))
+    return batch.assign(
+        age=age,
+        age_in_10_years=age.transform(lambda a: a + 10),
+        age_group=group.astype("string"),
+        description=batch["name"].astype("string") + " is of age " + age.astype("string"),
+    )
 
-def profiles_with_pandas_api(members: DataFrame) -> DataFrame:
-    """Member profiles built through the pandas API on Spark.
 
-    Column assignment (``age + 10``), ``Series.apply`` for the age band and a
-    row-wise ``DataFrame.apply`` for the description: the same result as the
-    built-in expressions, computed by Python functions on Arrow batches.
-    """
-    psdf = members.select("user_id", "name", "age").pandas_api()
-    psdf["age_in_10_years"] = psdf["age"] + 10
-    psdf["age_group"] = psdf["age"].apply(age_band_py)
-    psdf["description"] = psdf[["name", "age"]].apply(describe_member, axis=1)
-    out = psdf.to_spark()
-    return out.select(
-        "user_id",
-        "name",
-        F.col("age").cast("int").alias("age"),
-        F.col("age_in_10_years").cast("int").alias("age_in_10_years"),
-        F.col("age_group").cast("string").alias("age_group"),
-        F.col("description").cast("string").alias("description"),
-    )
+def profiles_with_pandas(members: DataFrame) -> DataFrame:
+    """Member profiles computed in pandas, batch by batch, equal to those of the built-in expressions."""
+    schema = "user_id long, name string, age int, age_in_10_years int, age_group string, description string"
+    return map_batches(members.select("user_id", "name", "age"), member_profiles, schema)

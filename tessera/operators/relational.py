@@ -20,32 +20,12 @@ def top_k(df: DataFrame, order: Sequence[Column], tie_break: Sequence[str], k: i
     return df.orderBy(*order, *[F.asc(c) for c in tie_break]).limit(k)
 
 
-# Largest result that attach_names(small=True) accepts; bigger results raise instead of being cut.
-SMALL_RESULT_ROWS = 10_000
-
-
-def attach_names(df: DataFrame, names: DataFrame, key: str, *, small: bool = False,
-                 default: dict[str, object] | None = None) -> DataFrame:
+def attach_names(df: DataFrame, names: DataFrame, key: str, *, default: dict[str, object] | None = None) -> DataFrame:
     """Left equi-join of a lookup table (every ``df`` row kept, lookup columns NULL on a miss).
 
-    ``small=True`` is for bounded results such as a top-k: its rows (at most
-    :data:`SMALL_RESULT_ROWS`, checked) are collected once, and their keys are
-    pushed into the lookup scan as an ``IN`` filter, so the catalog is read
-    with row-group skipping and never shuffled; the only broadcast is the
-    matching catalog rows.  ``default`` maps lookup columns to the value used
-    when a key has no match.
+    ``default`` maps lookup columns to the value used when a key has no match.
     """
-    if small:
-        spark = df.sparkSession
-        rows = df.limit(SMALL_RESULT_ROWS + 1).collect()
-        if len(rows) > SMALL_RESULT_ROWS:
-            raise ValueError(f"attach_names(small=True) expects at most {SMALL_RESULT_ROWS} rows")
-        keys = sorted({r[key] for r in rows if r[key] is not None})
-        local = spark.createDataFrame(rows, df.schema)
-        matched = names.filter(F.col(key).isin(keys)) if keys else names.limit(0)
-        joined = local.join(F.broadcast(matched), key, "left")
-    else:
-        joined = df.join(names, key, "left")
+    joined = df.join(names, key, "left")
     for column, value in (default or {}).items():
         joined = joined.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
     return joined

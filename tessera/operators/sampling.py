@@ -10,29 +10,30 @@ from pyspark.sql import functions as F
 from tessera.operators.indexing import number_within, with_index, with_index_and_count
 
 
-def sample(df: DataFrame, fraction: float, seed: int, *, replace: bool = False) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli sampling)."""
-    return df.sample(withReplacement=replace, fraction=fraction, seed=seed)
+def _drawn(df: DataFrame, seed: int) -> DataFrame:
+    """``df`` with a number ``_tessera_r`` in [0, 1) that depends on the seed and the row alone.
+
+    Equal rows are counted and numbered, so that each gets a number of its own.  How
+    the input is split into tasks makes no difference.
+    """
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_tessera_n"))
+    numbered = copies.withColumn("_tessera_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_tessera_n")))
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_tessera_copy", *df.columns), 11)
+    return numbered.select(*df.columns, (bits * 2.0**-53).alias("_tessera_r"))
 
 
-# Up to this many rows, sample_n merges per-task top-n lists in one task; above it the
-# rows are numbered by their random key across range partitions instead.
-SAMPLE_N_MERGE_ROWS = 100_000
+def sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Each row kept independently with probability ``fraction``; the same seed gives the same rows."""
+    return _drawn(df, seed).filter(F.col("_tessera_r") < fraction).drop("_tessera_r")
 
 
 def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows uniformly without replacement.
+    """Exactly ``min(n, rows)`` rows uniformly without replacement; the same seed gives the same rows.
 
-    Rows take a seeded random key and the ``n`` smallest keys win.  For modest
-    ``n`` Spark runs this as a per-task top-n and one merge of at most ``n`` rows
-    per task; for large ``n`` the rows are numbered by key over range
-    partitions (no single task holds the sample) and positions below ``n`` kept.
+    The rows with the ``n`` smallest draws win: each task keeps its own smallest ones,
+    and these are merged.
     """
-    keyed = df.withColumn("_tessera_r", F.rand(seed))
-    if n <= SAMPLE_N_MERGE_ROWS:
-        return keyed.orderBy("_tessera_r").limit(n).drop("_tessera_r")
-    numbered = with_index(keyed, ["_tessera_r"], "_tessera_pos")
-    return numbered.filter(F.col("_tessera_pos") < n).drop("_tessera_r", "_tessera_pos")
+    return _drawn(df, seed).orderBy("_tessera_r", *df.columns).limit(n).drop("_tessera_r")
 
 
 def sample_n_with_replacement(df: DataFrame, n: int, seed: int) -> DataFrame:

@@ -43,7 +43,7 @@ def friend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friend_profiles_pandas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member profiles of :func:`friend_profiles`, computed through the pandas API on Spark."""
-    return extensions.profiles_with_pandas_api(tables.friends(spark, data_dir))
+    return extensions.profiles_with_pandas(tables.friends(spark, data_dir))
 
 
 def _mean_sql(where: str) -> str:

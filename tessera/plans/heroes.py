@@ -21,7 +21,7 @@ def hero_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_connected_heroes(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` heroes with highest degree (id ascending on ties) and their names."""
     top = relational.top_k(hero_degrees(spark, data_dir), [F.desc("degree")], ["hero_id"], n)
-    return relational.attach_names(top, tables.hero_names(spark, data_dir), "hero_id", small=True).select(
+    return relational.attach_names(top, tables.hero_names(spark, data_dir), "hero_id").select(
         "hero_id", "name", "degree"
     ).orderBy(F.desc("degree"), "hero_id")
 

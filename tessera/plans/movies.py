@@ -24,7 +24,7 @@ def most_popular_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     r = tables.ratings(spark, data_dir)
     raters = r.groupBy("movie_id").agg(F.count_distinct("user_id").alias("raters"))
     top = relational.top_k(raters, [F.desc("raters")], ["movie_id"], 1)
-    return relational.attach_names(top, _titles(spark, data_dir), "movie_id", small=True).select(
+    return relational.attach_names(top, _titles(spark, data_dir), "movie_id").select(
         "movie_id", "title", "raters"
     )
 
@@ -58,7 +58,7 @@ def top_rated_movies(spark: SparkSession, data_dir: str, min_ratings: int = 100,
     top = relational.top_k(
         agg.filter(F.col("n_ratings") >= min_ratings), [F.desc("avg_rating"), F.desc("n_ratings")], ["movie_id"], k
     )
-    return relational.attach_names(top, _titles(spark, data_dir), "movie_id", small=True).select(
+    return relational.attach_names(top, _titles(spark, data_dir), "movie_id").select(
         "movie_id", "title", "n_ratings", "avg_rating"
     ).orderBy(F.desc("avg_rating"), F.desc("n_ratings"), "movie_id")
 

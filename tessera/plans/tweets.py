@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions.text import HASHTAG
-from tessera.operators import indexing, text
+from tessera.operators import extensions, indexing, text
 from tessera.sources import tables
 
 
@@ -51,3 +54,25 @@ HASHTAG_DAILY_TRENDS_SQL = f"""
 SELECT CAST(created_at AS DATE) AS day, lower(hashtag) AS hashtag, COUNT(DISTINCT tweet_id) AS posts
 FROM ({_OCC}) t GROUP BY 1, 2
 """
+
+
+def find_handles(text: str) -> list[str]:
+    """Handles such as ``@anna_1``, as written."""
+    return re.findall(r"@\w+", text)
+
+
+def mentioned_handles(spark: SparkSession, data_dir: str, find: Callable[[str], Iterable[str]] = find_handles) -> DataFrame:
+    """Mentions, posts and authors per handle; ``find`` says which handles a text mentions."""
+    extensions.register_udtf(spark, "handles_of", extensions.each_value(find, "handle"))
+    return spark.sql(
+        "SELECT handle, count(*) AS mentions, count(DISTINCT tweet_id) AS posts, count(DISTINCT author) AS authors "
+        "FROM {tweets} AS t, LATERAL handles_of(t.text) GROUP BY handle",
+        tweets=tables.tweets(spark, data_dir),
+    )
+
+
+MENTIONED_HANDLES_SQL = r"""
+SELECT handle, count(*) AS mentions, count(DISTINCT tweet_id) AS posts, count(DISTINCT author) AS authors
+FROM (SELECT tweet_id, author, unnest(regexp_extract_all(text, '@[\p{L}\p{N}_]+')) AS handle FROM tweets)
+GROUP BY handle
+"""

@@ -99,15 +99,23 @@ def parsed_records(lines: DataFrame) -> DataFrame:
     return al.parse_access_log(lines)
 
 
-def _attempt_dir(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+def _write_attempt(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Write a batch to a fresh attempt folder, and note the attempt as complete once it is."""
+    attempt = uuid.uuid4().hex
+    rows.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
+    done = rows.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+    done.coalesce(1).write.mode("errorifexists").parquet(f"{_done_dir(root)}/{attempt}")
+
+
+def _done_dir(root: str) -> str:
+    return f"{root.rstrip('/')}-complete"
 
 
 def snapshot_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     """Complete-mode sink: each batch's full result goes to a fresh attempt folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(_attempt_dir(out_dir, batch_id))
+        _write_attempt(batch, out_dir, batch_id)
 
     return write
 
@@ -123,12 +131,8 @@ def table_writer(records_dir: str, quarantine_dir: str) -> Callable[[DataFrame,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.filter("is_valid").select(*al.PARSED_COLUMNS).write.mode("errorifexists").parquet(
-                _attempt_dir(records_dir, batch_id)
-            )
-            batch.filter(~F.col("is_valid")).select(*al.QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(
-                _attempt_dir(quarantine_dir, batch_id)
-            )
+            _write_attempt(batch.filter("is_valid").select(*al.PARSED_COLUMNS), records_dir, batch_id)
+            _write_attempt(batch.filter(~F.col("is_valid")).select(*al.QUARANTINE_COLUMNS), quarantine_dir, batch_id)
         finally:
             batch.unpersist()
 
@@ -142,9 +146,9 @@ def run_available(
     name: str,
     checkpoint: str,
     mode: str,
-    timeout_s: float = 600.0,
+    timeout_s: float | None = None,
 ) -> None:
-    """Process everything that has landed, then stop; bounded by ``timeout_s``.
+    """Process everything that has landed, then stop, or stop after ``timeout_s`` if given.
 
     The query is named, checkpointed and triggered with ``availableNow``, so it
     drains the files present at start and terminates on its own.  A restart
@@ -159,9 +163,7 @@ def run_available(
         .start()
     )
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"stream {name} did not finish within {timeout_s} s")
+        query.awaitTermination(timeout_s)
         if query.exception() is not None:
             raise RuntimeError(f"stream {name} failed: {query.exception()}")
     finally:
@@ -196,14 +198,14 @@ def start(
 
 
 def committed(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows of one committed attempt per batch id (the smallest attempt name).
+    """Rows of one complete attempt per batch id (the smallest attempt name).
 
-    Attempts of one batch hold the same rows, so which one is kept does not
-    matter.  The chosen attempts form a table of one row per batch, which is
+    An attempt that a crash cut short isn't noted as complete and never counts.
+    Complete attempts of one batch hold the same rows.  The chosen attempts form a table of one row per batch, which is
     small and broadcast into a semi join.
     """
     rows = spark.read.parquet(out_dir)
-    chosen = rows.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    chosen = spark.read.parquet(f"{_done_dir(out_dir)}/*").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from conftest import duck_rows
+from table_checks import duck_rows
 from tessera.plans import access, movies, tweets
 
 

@@ -26,7 +26,7 @@ def test_joins_and_lookup(spark):
     left = spark.createDataFrame([(1, "x"), (2, "y")], "k int, a string")
     right = spark.createDataFrame([(2, "B"), (3, "C")], "k int, b string")
     assert _rows(relational.keep_right(left, right, ["k"])) == [(2, "y", "B"), (3, None, "C")]
-    named = relational.attach_names(left, right, "k", small=True, default={"b": "?"})
+    named = relational.attach_names(left, right, "k", default={"b": "?"})
     assert _rows(named) == [(1, "x", "?"), (2, "y", "B")]
     assert _rows(relational.lookup(left, "k", 2)) == [(2, "y")]
     assert _rows(relational.lookup(left, "k", 9)) == []
@@ -56,9 +56,9 @@ def test_sql_over_frames(spark):
 
 
 def test_udf_registration_and_batches(spark):
-    extensions.register_udf(spark, "tessera_tag_count", extensions.count_hashtags_py, "int")
+    extensions.register_udf(spark, "tessera_tag_count", lambda t: t.count("#"), "int")
     assert spark.sql("SELECT tessera_tag_count('#a and #b') AS c").first()["c"] == 2
-    extensions.register_udtf(spark, "tessera_tags", extensions.HashtagExtractor)
+    extensions.register_udtf(spark, "tessera_tags", extensions.each_value(lambda t: [w for w in t.split() if w[0] == "#"], "hashtag"))
     assert [r["hashtag"] for r in spark.sql("SELECT * FROM tessera_tags('x #y #z')").collect()] == ["#y", "#z"]
     df = spark.range(0, 10)
     doubled = extensions.map_batches(df, lambda b: pd.DataFrame({"id": b["id"] * 2}), "id long")

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import rows_of
+from table_checks import rows_of
 from tessera.operators import access_log as al
 from tessera.operators import similarity
 from tessera.plans import access, heroes, movies, ratings, stations, tweets

@@ -94,8 +94,11 @@ def test_number_within_keeps_null_keys(spark):
     assert rows == [("", 1, 1), ("", 2, 2), ("a", 5, 1)]
 
 
-def test_large_sample_n_uses_distributed_numbering(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "SAMPLE_N_MERGE_ROWS", 10)
-    df = spark.range(0, 500).select(F.col("id").alias("v"))
-    out = [r["v"] for r in sampling.sample_n(df, 120, 4).collect()]
-    assert len(out) == 120 and len(set(out)) == 120 and set(out) <= set(range(500))
+def test_samples_do_not_depend_on_how_rows_are_split(spark):
+    rows = spark.range(500).selectExpr("id % 100 AS a", "cast(id % 7 AS double) AS b")
+    for draw in (lambda df: sampling.sample(df, 0.3, 4), lambda df: sampling.sample_n(df, 120, 4)):
+        one, many = (sorted(map(tuple, draw(rows.repartition(n)).collect())) for n in (1, 9))
+        assert one == many
+    same = spark.range(1000).selectExpr("1 AS v")
+    assert 200 < sampling.sample(same, 0.3, 1).count() < 400
+    assert sampling.sample_n(same, 120, 1).count() == 120

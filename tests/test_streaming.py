@@ -75,3 +75,11 @@ def test_text_files_and_long_running_query(spark, tmp_path):
     finally:
         query.stop()
     assert not query.isActive
+
+
+def test_unfinished_attempt_never_counts(spark, tmp_path):
+    out = f"{tmp_path}/out"
+    st.snapshot_writer(out)(spark.range(10), 0)
+    # Made up for the test: what a task leaves when its application dies half-way.
+    spark.range(2).write.parquet(f"{out}/batch_id=0/attempt=0")
+    assert st.committed(spark, out).count() == 10

@@ -118,18 +118,6 @@ def test_collect_by_can_keep_nulls(spark):
     assert summaries.collect_by(df, "k", "v", "vs", keep_nulls=True).first()["vs"] == [None, 2, 5]
 
 
-def test_pandas_round_trip_is_bounded(spark):
-    import pandas as pd
-    import pytest
-
-    from tessera.operators import extensions
-
-    df = extensions.from_pandas(spark, pd.DataFrame({"a": [1, 2, 3]}))
-    assert extensions.to_pandas(df)["a"].tolist() == [1, 2, 3]
-    with pytest.raises(ValueError):
-        extensions.to_pandas(df, max_rows=2)
-
-
 def test_cogroup_keeps_both_sides_and_null_keys(spark):
     from tessera.operators import relational
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tessera.operators import extensions, text
@@ -38,25 +40,20 @@ def test_hashtags_as_written(spark):
     assert freq["#launch"] == (2, 1)
 
 
-def test_table_function_matches_builtin(spark):
+def test_table_function_of_a_user_in_sql(spark):
     # Sentences are made up for the test.
-    posts = spark.createDataFrame(
-        [(1, "Loving the new #PySpark features! #BigData"), (2, "Just #learning"), (3, "No tags here")],
-        "tweet_id long, text string",
-    )
-    lateral = sorted(tuple(r) for r in extensions.lateral_hashtags(spark, posts).collect())
+    posts = spark.createDataFrame([(1, "new #PySpark, #BigData"), (2, "Just #learning"), (3, "none"), (4, None)], "tweet_id long, text string")
+    extensions.register_udtf(spark, "tags_of", extensions.each_value(lambda t: re.findall(r"#\w+", t), "hashtag"))
+    lateral = spark.sql("SELECT tweet_id, hashtag FROM {posts} AS p, LATERAL tags_of(p.text)", posts=posts)
     builtin = sorted(tuple(r) for r in text.hashtag_occurrences(posts).collect())
-    assert lateral == builtin == [(1, "#BigData"), (1, "#PySpark"), (2, "#learning")]
-    udf = extensions.arrow_udf(extensions.count_hashtags_py, "int")
-    got = {r["tweet_id"]: r["c"] for r in posts.select("tweet_id", udf("text").alias("c")).collect()}
-    assert got == {1: 2, 2: 1, 3: 0}
+    assert sorted(tuple(r) for r in lateral.collect()) == builtin == [(1, "#BigData"), (1, "#PySpark"), (2, "#learning")]
 
 
-def test_pandas_api_profiles_equal_builtin(spark):
+def test_pandas_profiles_equal_builtin(spark):
     # Members are made up for the test.
     rows = [(1, "Zoë", 31), (2, "Al ", None), (3, "Bo", 13), (4, "Cy", 50), (4, "Cy", 50), (5, "Di", 49)]
     members = spark.createDataFrame(rows, "user_id long, name string, age int").withColumn("friends", F.lit(1))
-    got = sorted(tuple(r) for r in extensions.profiles_with_pandas_api(members).collect())
+    got = sorted(tuple(r) for r in extensions.profiles_with_pandas(members).collect())
     want = sorted(tuple(r) for r in _profiles(members).collect())
     assert got == want
 
