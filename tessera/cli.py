@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import access, books, friends, heroes, models, movies, ratings, shop, similar, stations, tweets
+from tessera.plans import access, books, friends, heroes, imports, models, movies, ratings, shop, similar, stations, tweets
 
-_MODULES = (access, books, friends, heroes, models, movies, ratings, shop, similar, stations, tweets)
+_MODULES = (access, books, friends, heroes, imports, models, movies, ratings, shop, similar, stations, tweets)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

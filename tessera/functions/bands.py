@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 # Age bands: everything under 30 is Twenties, 50 and over is Fifties.
 AGE_EDGES = (30, 40, 50)
 AGE_LABELS = ("Twenties", "Thirties", "Forties", "Fifties")
-# Salary bands: Low below 60,000, Medium from 60,000, High from 100,000.
-SALARY_EDGES = (60000, 100000)
-SALARY_LABELS = ("Low", "Medium", "High")
 
 
 def band(c: Column | str, edges: Sequence[float], labels: Sequence[str]) -> Column:

@@ -20,6 +20,12 @@ def yyyymmdd_to_date(c: Column | str) -> Column:
     )
 
 
+def month_number(name: Column | str) -> Column:
+    """1 to 12 for an English three-letter month name; NULL for anything else."""
+    months = F.array(*map(F.lit, "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()))
+    return F.nullif(F.array_position(months, _col(name)), F.lit(0)).cast("int")
+
+
 def epoch_seconds_to_utc_date(c: Column | str) -> Column:
     """UTC calendar date of Unix seconds, computed without the session zone."""
     return F.date_from_unix_date(F.floor(_col(c) / F.lit(86400)).cast("int"))

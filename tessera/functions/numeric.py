@@ -48,12 +48,6 @@ def percent_label(score: Column) -> Column:
     return F.concat(F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed), F.lit("%"))
 
 
-def pad_id(c: Column | str, width: int = 2) -> Column:
-    """Zero-pad an id to at least ``width`` digits without cutting longer ids."""
-    s = _col(c).cast("string")
-    return F.lpad(s, F.greatest(F.lit(width), F.length(s)), "0")
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den`` as double, or 0 where the denominator is 0."""
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))

@@ -53,10 +53,13 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _edges_by_source(edges: DataFrame) -> DataFrame:
-    """Edges hash-partitioned by ``src`` and cached once, so every level's join on
-    ``src`` shuffles only the (smaller) frontier side, never the edges again."""
-    return _persist(edges.select("src", "dst").repartition("src"))
+def _spread_edges(edges: DataFrame) -> DataFrame:
+    """Edges cached once, dealt by both ends, so that those of a hub lie in many tasks.
+
+    A small frontier is broadcast to them; with a large one, adaptive execution splits
+    the hubs' partitions of the join.
+    """
+    return _persist(edges.select("src", "dst").repartition("src", "dst"))
 
 
 def _expand(e: DataFrame, frontier: DataFrame, seen: list[DataFrame]) -> DataFrame:
@@ -78,7 +81,7 @@ def distances(edges: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    e = _edges_by_source(edges)
+    e = _spread_edges(edges)
     frontier = spark.createDataFrame([(int(source),)], "node long")
     levels = [frontier.select("node", F.lit(0).alias("distance"))]
     seen = [frontier]
@@ -109,7 +112,7 @@ def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10)
     if source == target:
         return spark.createDataFrame([(0, 0)], schema)
     checkpoint_root(spark)
-    e = _edges_by_source(edges)
+    e = _spread_edges(edges)
     frontier = spark.createDataFrame([(int(source),)], "node long")
     seen = [frontier]
     result = (None, 0)

@@ -107,7 +107,10 @@ def with_unique_id(df: DataFrame, name: str = "id") -> DataFrame:
 
 def zip_rows(left: DataFrame, right: DataFrame, order_left: Sequence[Column | str],
              order_right: Sequence[Column | str]) -> DataFrame:
-    """Pair the i-th row of ``left`` with the i-th row of ``right`` by their orders."""
+    """Pair the i-th row of ``left`` with the i-th row of ``right`` by their orders.
+
+    Rows of the longer side without a counterpart are left out.
+    """
     li = with_index(left, order_left, "_tessera_zip")
     ri = with_index(right, order_right, "_tessera_zip")
     return li.join(ri, "_tessera_zip").drop("_tessera_zip")

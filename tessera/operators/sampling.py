@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.indexing import number_within, with_index, with_index_and_count
+from tessera.operators.indexing import with_index, with_index_and_count
+from tessera.runtime import checkpoint_root
 
 
 def _drawn(df: DataFrame, seed: int) -> DataFrame:
@@ -76,7 +77,7 @@ def k_fold(df: DataFrame, order: Sequence[Column | str], k: int = 5, name: str =
     return indexed.withColumn(name, fold).drop("_tessera_i")
 
 
-def holdout_per_key(
+def holdout_rows(
     df: DataFrame,
     key: str,
     order: Sequence[Column | str],
@@ -85,19 +86,26 @@ def holdout_per_key(
     start: int = 1,
     stop: int = 10,
     max_test: int = 0,
-    name: str = "split",
 ) -> DataFrame:
-    """Mark each key's rows numbered ``start..stop`` (in ``order``) as test candidates;
-    the first ``max_test`` candidates in ``global_order`` become 'test', all else 'base'.
-    ``max_test <= 0`` means no cap."""
-    numbered = number_within(df, key, order, "_tessera_seq")
-    is_candidate = F.col("_tessera_seq").between(start, stop)
+    """Each key's rows numbered ``start..stop`` (in ``order``), of these the first ``max_test``
+    in ``global_order`` (all if ``max_test <= 0``).
+
+    Every task keeps only the first ``stop`` rows of a key before the shuffle, so a
+    large key costs no more than a small one.  The rows are checkpointed: ties are
+    settled once.
+    """
+    checkpoint_root(df.sparkSession)
+    number = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    numbered = df.withColumn("_tessera_seq", number).filter(F.col("_tessera_seq") <= stop)
+    candidates = numbered.filter(F.col("_tessera_seq") >= start).drop("_tessera_seq")
     if max_test <= 0:
-        return numbered.withColumn(name, F.when(is_candidate, "test").otherwise("base")).drop("_tessera_seq")
-    candidates = numbered.filter(is_candidate).drop("_tessera_seq")
-    others = numbered.filter(~is_candidate).drop("_tessera_seq")
-    ranked = with_index(candidates, global_order, "_tessera_c")
-    test_or_base = ranked.withColumn(
-        name, F.when(F.col("_tessera_c") < max_test, "test").otherwise("base")
-    ).drop("_tessera_c")
-    return test_or_base.unionByName(others.withColumn(name, F.lit("base")))
+        return candidates.checkpoint()
+    return with_index(candidates, global_order, "_tessera_c").filter(F.col("_tessera_c") < max_test).drop("_tessera_c")
+
+
+def mark_holdout(df: DataFrame, test: DataFrame, name: str = "split") -> DataFrame:
+    """All rows of ``df``, marked 'test' if they are among ``test`` (see ``holdout_rows``), else 'base'.
+
+    Of repeated rows, as many are marked as ``test`` holds.
+    """
+    return test.withColumn(name, F.lit("test")).unionByName(df.exceptAll(test).withColumn(name, F.lit("base")))

@@ -19,19 +19,23 @@ def word_counts(
     unicode: bool = True,
     min_length: int = 1,
     n: int | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """Occurrences per lower-cased word, most frequent first, word ascending on ties.
 
     ``unicode=True`` takes runs of Unicode letters, digits and underscore;
     ``unicode=False`` takes runs of ASCII ``a-z0-9_`` so accented letters split
-    words.  ``n`` keeps only the top rows.
+    words.  ``n`` keeps only the top rows; ``ordered=False`` saves the sort where the
+    order doesn't matter.
     """
     tokens = df.select(F.explode(words(col, unicode=unicode)).alias("word"))
     if min_length > 1:
         tokens = tokens.filter(F.length("word") >= min_length)
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    ordered = counts.orderBy(F.desc("n"), F.asc("word"))
-    return ordered.limit(n) if n is not None else ordered
+    if n is None and not ordered:
+        return counts
+    ranked = counts.orderBy(F.desc("n"), F.asc("word"))
+    return ranked.limit(n) if n is not None else ranked
 
 
 def hashtag_occurrences(df: DataFrame, key: str = "tweet_id", col: str = "text") -> DataFrame:

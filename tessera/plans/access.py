@@ -9,14 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import access_log as al
 from tessera.operators import summaries
 from tessera.runtime import new_run_dir
-from tessera.sources import tables
+from tessera.sources import tables, writers
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,22 +35,9 @@ class ParseResult:
 
 
 def parse_to_tables(lines: DataFrame, out_dir: str) -> ParseResult:
-    """Parse once, write ``records`` (declared schema) and ``quarantine`` tables, reconcile counts.
-
-    The parsed lines are persisted so both writes share one parse; a lost
-    executor recomputes its partitions from the scan.
-    """
-    spark = lines.sparkSession
-    parsed = al.parse_access_log(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.filter("is_valid").select(*al.PARSED_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/records")
-        parsed.filter(~F.col("is_valid")).select(*al.QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(
-            f"{out_dir}/quarantine"
-        )
-    finally:
-        parsed.unpersist()
-    records = spark.read.schema(al.PARSED_SCHEMA).parquet(f"{out_dir}/records")
-    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
+    """Parse every line and write it once, as a typed record or to quarantine; reconcile the counts."""
+    valid, invalid = writers.write_by_validity(al.parse_access_log(lines), out_dir)
+    records, quarantine = valid.select(*al.PARSED_COLUMNS), invalid.select(*al.QUARANTINE_COLUMNS)
     return ParseResult(records, quarantine, lines.count(), records.count(), quarantine.count())
 
 

@@ -66,12 +66,17 @@ def rating_five_folds(spark: SparkSession, data_dir: str, out_dir: str | None =
     return folded
 
 
-def holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_test: int = 100000) -> DataFrame:
-    return sampling.holdout_per_key(
-        ratings, "user_id", user_order(), rating_order(), start=start, stop=stop, max_test=max_test, name="split"
+def holdout_test(ratings: DataFrame, start: int = 1, stop: int = 10, max_test: int = 100000) -> DataFrame:
+    """Each user's earliest ratings, at most ``max_test`` in all (0: no limit)."""
+    return sampling.holdout_rows(
+        ratings, "user_id", user_order(), rating_order(), start=start, stop=stop, max_test=max_test
     )
 
 
+def holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_test: int = 100000) -> DataFrame:
+    return sampling.mark_holdout(ratings, holdout_test(ratings, start, stop, max_test))
+
+
 def rating_holdout_per_user(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10,
                             max_test: int = 100000, out_dir: str | None = None) -> DataFrame:
     """Each user's earliest ratings as test under a global cap; writes test and base sets."""
@@ -83,8 +88,7 @@ def rating_holdout_per_user(spark: SparkSession, data_dir: str, start: int = 1,
 def ratings_outside_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows with no identical row in the default holdout's test set."""
     r = tables.ratings(spark, data_dir)
-    test = holdout(r).filter(F.col("split") == "test").select(*RATING_COLUMNS)
-    return relational.null_safe_anti_join(r, test, RATING_COLUMNS)
+    return relational.null_safe_anti_join(r, holdout_test(r), RATING_COLUMNS)
 
 
 def user_rating_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ A row is valid when its value is present and ``obs_date`` is a real
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import yyyymmdd_to_date
@@ -46,6 +46,35 @@ def station_temp_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.extremes(v, "station_id", "value", "obs_day", "measure", "TMIN", "TMAX")
 
 
+def extremes_in_file_order(lines: DataFrame) -> DataFrame:
+    """Lowest TMIN and highest TMAX per station from comma-separated lines.
+
+    Among equal values, the last line by file name and line number gives the date.
+    """
+    parts = F.split("value", ",")
+    text = F.btrim(F.get(parts, 3))
+    obs = lines.select(
+        F.get(parts, 0).alias("station_id"), F.get(parts, 2).alias("measure"), "file_name", "line_no", F.size(parts).alias("n"),
+        F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("int")).alias("reading"),
+        F.when(F.get(parts, 1).rlike("^[0-9]{8}$"), yyyymmdd_to_date(F.get(parts, 1).try_cast("int"))).alias("day"),
+    ).filter((F.col("n") >= 4) & F.col("measure").isin("TMIN", "TMAX") & F.col("reading").isNotNull() & F.col("day").isNotNull())
+
+    def best(measure: str, sign: int) -> Column:
+        rank = F.struct((F.col("reading").cast("long") * sign).alias("by"), "file_name", "line_no", "reading", "day")
+        return F.max(F.when(F.col("measure") == measure, rank))
+
+    found = obs.groupBy("station_id").agg(best("TMIN", -1).alias("low"), best("TMAX", 1).alias("high"))
+    return found.select(
+        "station_id", F.col("low.reading").alias("min_value"), F.col("low.day").alias("min_date"),
+        F.col("high.reading").alias("max_value"), F.col("high.day").alias("max_date"),
+    )
+
+
+def station_extremes_rdd_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature extremes per station from raw lines; the last line in file order settles ties."""
+    return extremes_in_file_order(tables.read_table(spark, data_dir, "station_lines", "value", "file_name", "line_no"))
+
+
 def station_measure_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts for every station and every listed measure, zeros included.
 

@@ -41,11 +41,22 @@ def write_lines(df: DataFrame, path: str, col: str = "value", mode: str = "error
 def write_table(
     df: DataFrame, path: str, *, partition_by: Sequence[str] = (), mode: str = "errorifexists"
 ) -> None:
-    """Reloadable typed snapshot (Parquet), optionally partitioned by columns."""
-    writer = df.write.mode(mode)
+    """Reloadable typed snapshot (Parquet), optionally partitioned by columns.
+
+    Rows of a partition are brought together first, so that it gets few files;
+    adaptive execution splits a large one over several tasks.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *map(F.col, partition_by)).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
+
+
+def write_by_validity(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows once, apart by their boolean ``is_valid``; return the valid and the other rows as written."""
+    parsed.write.mode("errorifexists").partitionBy("is_valid").parquet(path)
+    back = parsed.sparkSession.read.schema(parsed.schema).parquet(path)
+    return back.filter("is_valid"), back.filter(~F.col("is_valid"))
 
 
 def write_key_values(df: DataFrame, path: str, key: str, value: str) -> None:

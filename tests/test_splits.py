@@ -27,7 +27,7 @@ def test_number_within_hot_key(spark):
 
 def test_holdout_cap_follows_global_order(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("b", 4)], "user_id string, t int")
-    out = sampling.holdout_per_key(df, "user_id", ["t"], ["t"], start=1, stop=2, max_test=3).orderBy("t").collect()
+    out = sampling.mark_holdout(df, sampling.holdout_rows(df, "user_id", ["t"], ["t"], start=1, stop=2, max_test=3)).orderBy("t").collect()
     assert [r["split"] for r in out] == ["test", "test", "test", "base"]
 
 
