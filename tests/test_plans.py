@@ -51,4 +51,4 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "EqualTo(measure,TMIN)" in plan
     assert "ReadSchema: struct<station_id:string,obs_date:int,measure:string,value:int>" in plan
     looked_up = _plan(movies.top_rated_movies(spark, sf0001))
-    assert "In(movie_id" in looked_up
+    assert "ReadSchema: struct<movie_id:bigint,title:string>" in looked_up
