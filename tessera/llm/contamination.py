@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import scanning
-from tessera.llm.schemas import with_columns
+from tessera.llm.schemas import map_batches, with_columns
 
 #: Benchmark text that one automaton holds; a larger benchmark is searched with several, one after another.
 AUTOMATON_BYTES = 2 << 20
@@ -116,7 +116,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, width: int = 13) ->
                 columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(_KINDS)]
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *columns], [*kept, *names])
 
-        found = found.mapInArrow(search, with_columns(docs.select(*kept), HITS))
+        found = map_batches(found, search, with_columns(docs.select(*kept), HITS))
     return found
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import scanning
+from tessera.llm.schemas import map_batches
 from tessera.llm.shingles import shingle_sets
 from tessera.operators.graph import component_labels
 from tessera.runtime import checkpoint_root, new_run_dir
@@ -24,6 +25,8 @@ from tessera.runtime import checkpoint_root, new_run_dir
 #: A shingle is common if more than one text in so many holds it; at most this number times
 #: the mean set size are, which bounds what is broadcast at any number of texts.
 COMMON_ONE_IN = 5_000
+#: Shingles that a task gathers before it counts them.
+COUNTED_AT_ONCE = 3_000_000
 LEAST_COMMON = 50
 #: Lists up to this length give pairs of texts; longer ones are kept together as they are.
 PAIRED_LIST = 200
@@ -89,22 +92,31 @@ def _list_keys(shingles: np.ndarray, common: np.ndarray, percent: int, pairs_up_
 def common_shingles(docs: DataFrame) -> tuple[np.ndarray, int]:
     """Shingles that many texts hold, counted over all texts, and the largest set that should list pairs.
 
-    Each task reports what occurs at least twice in a batch of its rows.  A small set
+    Each task reports what occurs at least twice among ``COUNTED_AT_ONCE`` shingles.  A small set
     pays for its pairs of shingles as long as they are fewer than the other texts that it
     would meet in lists of single shingles.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s for chunk in scanning.chunks(batch.column("text")) for s in shingle_sets(chunk)]
-            found, n = np.unique(np.concatenate([*sets, np.zeros(0, dtype=np.uint64)]), return_counts=True)
-            often = n > 1
-            head = [pa.array([None, None], pa.int64()), pa.array([len(sets), int(n.sum())])]
-            yield pa.RecordBatch.from_arrays(head, ["shingle", "n"])
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+        sets: list[np.ndarray] = []
+        held = 0
+        for chunk in (c for batch in batches for c in scanning.chunks(batch.column("text"))):
+            for s in shingle_sets(chunk):
+                sets.append(s)
+                held += len(s)
+            if held > COUNTED_AT_ONCE:
+                yield counted(sets)
+                sets, held = [], 0
+        yield counted(sets)
+
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate([*sets, np.zeros(0, dtype=np.uint64)]), return_counts=True)
+        often = n > 1
+        shingles = pa.concat_arrays([pa.nulls(2, pa.int64()), pa.array(found[often].view(np.int64))])
+        return pa.RecordBatch.from_arrays([shingles, pa.array(np.concatenate(([len(sets), n.sum()], n[often])).astype(np.int64))], ["shingle", "n"])
 
     spark = docs.sparkSession
-    counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint()
+    counts = map_batches(docs.select("text"), count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint()
     rows = docs.count()
     often = max(LEAST_COMMON, rows // COMMON_ONE_IN)
     common = counts.filter(F.col("shingle").isNotNull() & (F.col("n") > often)).select("shingle").toPandas()["shingle"]
@@ -141,7 +153,7 @@ def _describe(docs: DataFrame, common: np.ndarray, percent: int, pairs_up_to: in
                      pa.array(profiles, pa.binary()), pa.ListArray.from_arrays(ends, np.concatenate(lists).view(np.int64))],
                     ["doc_id", "n", "key", "profile", "lists"])
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n long, key long, profile binary, lists array<bigint>")
+    return map_batches(docs.select("doc_id", "text"), describe, "doc_id long, n long, key long, profile binary, lists array<bigint>")
 
 
 def _meetings(rows: DataFrame, percent: int) -> DataFrame:
@@ -161,7 +173,7 @@ def _meetings(rows: DataFrame, percent: int) -> DataFrame:
         yield _pairs_of(rest, percent)
 
     entries = rows.select(F.explode("lists").alias("list"), "key", "n").repartition("list").sortWithinPartitions("list", "n", "key")
-    return entries.mapInArrow(pair, "a long, b long, sure boolean").distinct()
+    return map_batches(entries, pair, "a long, b long, sure boolean").distinct()
 
 
 def _fresh(entries: np.ndarray) -> np.ndarray:
@@ -201,7 +213,7 @@ def _filtered(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).rename_columns(["src", "dst"]).filter(pa.array(kept, pa.bool_()))
 
     sides = [sets.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("profile").alias(f"profile_{x}")) for x in "ab"]
-    return meetings.join(sides[0], "a").join(sides[1], "b").mapInArrow(keep, "src long, dst long")
+    return map_batches(meetings.join(sides[0], "a").join(sides[1], "b"), keep, "src long, dst long")
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -253,7 +265,7 @@ def _links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["key", "blob", "own", "others", "shingles"]).filter(right)
 
     texts = docs.select("doc_id", "text").join(F.broadcast(placed) if few else placed, "doc_id")
-    sets = texts.mapInArrow(sets_of, "key long, blob long, own int, others array<int>, shingles binary")
+    sets = map_batches(texts, sets_of, "key long, blob long, own int, others array<int>, shingles binary")
     spread = sets.withColumn("other", F.explode("others")).select(
         "blob", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "shingles"
     )

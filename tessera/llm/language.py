@@ -7,17 +7,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import scanning
-from tessera.llm.schemas import with_columns
+from tessera.llm.schemas import map_batches, with_columns
 from tessera.llm.ftrl import Ftrl, probabilities, train
 
 BITS = 15
 LENGTHS = (1, 2, 3)
 #: Texts of each language that one model is fitted on at most, drawn by a hash of their id.
 MAX_ROWS_PER_LANGUAGE = 1_500
+RANKED_PARTS = 64
 UNDETERMINED = "und"
 _LOG = np.log1p(np.arange(1 << 12)).astype(np.float32)
 
@@ -51,7 +53,7 @@ def gram_counts(chunk: scanning.Chunk) -> Iterator[np.ndarray]:
 
 
 def has_letter(texts: pa.Array) -> np.ndarray:
-    return np.array([t is not None and (t[:64].lower() != t[:64].upper() or any(map(str.isalpha, t))) for t in texts.to_pylist()], dtype=bool)
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
 
 
 @dataclass
@@ -86,7 +88,7 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"gram": pa.array(np.append(used, -1)), "n": pa.array(np.append(found[used], rows))})
 
-    sums = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    sums = map_batches(texts.select("text"), count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
     table = np.zeros((1 << BITS) + 1, dtype=np.int64)
     table[sums["gram"].to_numpy()] = sums["n"].to_numpy()
     return table[:-1], int(table[-1])
@@ -99,13 +101,17 @@ def calibrate(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
-def fit(rows: pa.Table, idf: np.ndarray) -> LanguageModel:
+def fit(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> LanguageModel:
     """Fit on four fifths of the rows (``text``, ``lang``) and set the temperature on the rest."""
-    names = sorted(set(rows.column("lang").to_pylist()))
-    labels = np.array([names.index(x) for x in rows.column("lang").to_pylist()])
-    model = LanguageModel(names, idf, np.zeros((1 << BITS, len(names)), dtype=np.float32), np.zeros(len(names)))
-    vectors = (v for chunk in scanning.chunks(rows.column("text")) for v in map(model.vector, gram_counts(chunk)))
-    counts = [(np.flatnonzero(v), v[v > 0]) for v in vectors]
+    model = LanguageModel([], idf, np.zeros((1 << BITS, 0), dtype=np.float32), np.zeros(0))
+    counts, langs = [], []
+    for batch in batches:  # texts are let go once their n-grams are counted
+        langs += batch.column("lang").to_pylist()
+        vectors = (v for chunk in scanning.chunks(batch.column("text")) for v in map(model.vector, gram_counts(chunk)))
+        counts += [(np.flatnonzero(v).astype(np.int32), v[v > 0]) for v in vectors]
+    names = model.languages = sorted(set(langs))
+    labels = np.array([names.index(x) for x in langs])
+    model.weights, model.bias = np.zeros((1 << BITS, len(names)), dtype=np.float32), np.zeros(len(names))
     kept_back = np.arange(len(labels)) % 5 == 4
     examples = [(*counts[i], labels[i]) for i in np.flatnonzero(~kept_back)]
     if len(names) > 1:
@@ -129,12 +135,12 @@ def fit_language_model(labelled: DataFrame, *, max_rows: int = MAX_ROWS_PER_LANG
     if not rows:
         return None
     idf = (np.log((rows + 1) / (found + 1)) + 1.0).astype(np.float32)
-    first = Window.partitionBy("lang").orderBy("_order")
-    ids = (
-        usable.select("lang", F.xxhash64("doc_id").alias("_order"))
-        .withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= max_rows)
-        .groupBy("lang").agg(F.max("_order").alias("_last"))
-    )
+    # Ranked in parts first, so that no task holds all rows of a frequent language.
+    ids = usable.select("lang", F.xxhash64("doc_id").alias("_order")).withColumn("_part", F.pmod("_order", F.lit(RANKED_PARTS)))
+    for group in (["lang", "_part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("_order"))
+        ids = ids.withColumn("_n", place).filter(F.col("_n") <= max_rows)
+    ids = ids.groupBy("lang").agg(F.max("_order").alias("_last"))
     chosen = (
         usable.select("text", "lang", F.xxhash64("doc_id").alias("_order"))
         .join(F.broadcast(ids), "lang").filter(F.col("_order") <= F.col("_last"))
@@ -142,13 +148,13 @@ def fit_language_model(labelled: DataFrame, *, max_rows: int = MAX_ROWS_PER_LANG
     )
 
     def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = fit(pa.Table.from_batches(batches), idf)
+        model = fit(batches, idf)
         yield pa.RecordBatch.from_pydict({
             "lang": pa.array(model.languages), "bias": pa.array(model.bias), "t": pa.array(np.full(len(model.bias), model.temperature)),
             "weights": pa.array([w.tobytes() for w in np.ascontiguousarray(model.weights.T)], pa.binary()),
         })
 
-    parts = chosen.mapInArrow(fit_one, "lang string, bias double, t double, weights binary").collect()
+    parts = map_batches(chosen, fit_one, "lang string, bias double, t double, weights binary").collect()
     weights = np.array([np.frombuffer(r["weights"], dtype=np.float32) for r in parts]).T
     return LanguageModel([r["lang"] for r in parts], idf, np.ascontiguousarray(weights), np.array([r["bias"] for r in parts]), parts[0]["t"])
 
@@ -176,4 +182,4 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
                 [*(batch.column(c) for c in kept), pa.array(names, pa.string()), pa.array(scores)], [*kept, "lang_pred", "score"]
             )
 
-    return docs.mapInArrow(identify, with_columns(docs.select(*kept), "lang_pred string, score double"))
+    return map_batches(docs, identify, with_columns(docs.select(*kept), "lang_pred string, score double"))

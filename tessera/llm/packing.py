@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.schemas import map_batches
 from tessera.llm.tokens import text_encoder
 from tessera.runtime import new_run_dir
 
@@ -111,7 +112,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int) -> DataF
                     "token_ids": pa.ListArray.from_arrays(np.append(bounds[doc] + start, bounds[-1]).astype(np.int32), ids.view(np.int32)),
                 })
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
+    return map_batches(docs.select("doc_id", "text"), cut, PIECES)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int = 1024) -> DataFrame:
@@ -156,4 +157,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int = 102
             )
 
     schema = "doc_id long, start long, length long, doc_tokens long, token_ids array<int>, sequence_id long, offset long"
-    return pieces.join(earlier, ["part", "length"]).mapInArrow(place, schema)
+    return map_batches(pieces.join(earlier, ["part", "length"]), place, schema)

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.schemas import map_batches
 from tessera.llm.tokens import text_encoder
 
 ORC_OPTIONS = {
@@ -54,7 +55,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     order = [F.col("doc_id"), F.xxhash64("text")]
     rows = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "doc_id long, part int, at long, n_tokens long, token_ids array<int>"
-    rows.mapInArrow(encode, schema).write.options(**ORC_OPTIONS).orc(path)
+    map_batches(rows, encode, schema).write.options(**ORC_OPTIONS).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -87,4 +88,4 @@ def with_checksum(rows: DataFrame, ids: str = "token_ids", name: str = "ids_crc3
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(sums, pa.int64())], [*kept, name])
 
     schema = ", ".join(f"`{c}` {kind}" for c, kind in rows.dtypes if c != ids)
-    return rows.mapInArrow(check, f"{schema}, {name} long")
+    return map_batches(rows, check, f"{schema}, {name} long")

@@ -7,7 +7,6 @@ piece is encoded once and kept, so that repeated words cost a look-up.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
 from itertools import chain, repeat
@@ -65,9 +64,8 @@ class TextEncoder:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        said = json.loads(self._tokenizer.to_str())
-        self._folds = "Lowercase" in json.dumps(said["normalizer"])
-        if "ByteLevel" not in json.dumps(said["pre_tokenizer"]):
+        self._folds = "Lowercase" in repr(self._tokenizer.normalizer)
+        if "ByteLevel" not in repr(self._tokenizer.pre_tokenizer):
             raise ValueError(f"{path} is not a byte-level tokenizer")
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._model = self._tokenizer.model

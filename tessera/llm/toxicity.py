@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import scanning
-from tessera.llm.schemas import with_columns
+from tessera.llm.schemas import map_batches, with_columns
 from tessera.llm.ftrl import Ftrl, probabilities, train
 
 BITS = 20
 #: Labelled texts that one model is fitted on at most, drawn by a hash of their id.
 MAX_TRAINING_ROWS = 20_000
-#: Features in fewer labelled texts than this are left out: they would only learn these texts by heart.
+#: Features in fewer of these texts than this are left out: they would only learn these texts by heart.
 MIN_TEXTS = 3
 _PAIR, _SKIP = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 
@@ -42,24 +42,29 @@ def feature_sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(feature[order[a:b]]).astype(np.int32)
 
 
-def fit(column: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Feature numbers with a weight, their weights, and the bias."""
-    texts = np.zeros(1 << BITS, dtype=np.int32)
-    for features in feature_sets(column):
-        texts[features] += 1
-    # The texts are read twice, so that rare features never fill the memory.
-    examples = [(f[texts[f] >= MIN_TEXTS], 1.0, int(y)) for f, y in zip(feature_sets(column), labels, strict=True)]
-    model = train(Ftrl(1 << BITS, alpha=1.0, l1=2.0, l2=0.0), examples, epochs=4)
-    weights = model.weights(slice(0, -1))[:, 0]
-    used = np.flatnonzero(weights)
-    return used, weights[used], float(model.bias()[0])
+def frequent_features(texts: DataFrame) -> np.ndarray:
+    """Which features at least ``MIN_TEXTS`` of the texts have, counted by many tasks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(1 << BITS, dtype=np.int32)
+        for batch in batches:
+            for features in feature_sets(batch.column("text")):
+                found[features] += 1
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_pydict({"feature": pa.array(used.astype(np.int32)), "n": pa.array(found[used])})
+
+    counts = map_batches(texts.select("text"), count, "feature int, n int").groupBy("feature").agg(F.sum("n").alias("n"))
+    frequent = np.zeros(1 << BITS, dtype=bool)
+    frequent[counts.filter(F.col("n") >= MIN_TEXTS).select("feature").toPandas()["feature"].to_numpy(dtype=np.int64)] = True
+    return frequent
 
 
 def fit_toxicity(labelled: DataFrame, *, max_rows: int = MAX_TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit on ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1; NULL labels are left out).
 
     The model sees at most ``max_rows`` rows, those with the smallest hash of their id.
-    One task fits it; only the weights that L1 leaves come to the driver.  Without any
+    Many tasks turn the texts into features and one task fits the model; only the numbers
+    of frequent features and the weights that L1 leaves come to the driver.  Without any
     labelled row every text scores 0.
     """
     chosen = (
@@ -70,15 +75,29 @@ def fit_toxicity(labelled: DataFrame, *, max_rows: int = MAX_TRAINING_ROWS) -> t
     if kept is None:
         return np.zeros(0, dtype=np.int64), np.zeros(0), -60.0
 
-    def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        used, weights, bias = fit(rows.column("text"), rows.column("label").to_numpy())
-        yield pa.RecordBatch.from_pydict({"feature": pa.array(np.append(used, -1)), "weight": pa.array(np.append(weights, bias))})
+    rows = chosen.filter(F.col("_order") <= kept)
+    shared = labelled.sparkSession.sparkContext.broadcast(frequent_features(rows))
 
-    model = (
-        chosen.filter(F.col("_order") <= kept).repartition(1).sortWithinPartitions("_order", "text")
-        .mapInArrow(fit_one, "feature long, weight double").toPandas().sort_values("feature")
-    )
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = pa.array([f[shared.value[f]] for f in feature_sets(batch.column("text"))], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("_order"), batch.column("label"), features], ["_order", "label", "features"])
+
+    def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = [
+            (features.values.to_numpy(), 1.0, label)
+            for batch in batches for features, label in zip(batch.column("features"), batch.column("label").to_pylist(), strict=True)
+        ]
+        fitted = train(Ftrl(1 << BITS, alpha=1.0, l1=2.0, l2=0.0), examples, epochs=4)
+        weights = fitted.weights(slice(0, -1))[:, 0]
+        used = np.flatnonzero(weights)
+        yield pa.RecordBatch.from_pydict({
+            "feature": pa.array(np.append(used, -1)), "weight": pa.array(np.append(weights[used], fitted.bias()[0])),
+        })
+
+    described = map_batches(rows, describe, "_order long, label int, features array<int>")
+    ordered = described.repartition(1).sortWithinPartitions("_order", "label", "features")
+    model = map_batches(ordered, fit_one, "feature long, weight double").toPandas().sort_values("feature")
     return model["feature"].to_numpy()[1:], model["weight"].to_numpy()[1:], float(model["weight"].iloc[0])
 
 
@@ -110,4 +129,4 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float])
                 [*kept, "score", "predicted"],
             )
 
-    return docs.mapInArrow(score, with_columns(docs.select(*kept), "score double, predicted int"))
+    return map_batches(docs, score, with_columns(docs.select(*kept), "score double, predicted int"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.schemas import with_columns
+from tessera.llm.schemas import map_batches, with_columns
 
 #: Paths kept per host, best first; a page uses the first that it has.
 PATHS_PER_HOST = 3
@@ -140,7 +140,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
             paths = [p.paths[p.best_container()] if p.blocks else None for p in found]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
 
-    votes = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(vote, "host string, path string")
+    votes = map_batches(pages.select(host_of(F.col("url")).alias("host"), "html"), vote, "host string, path string")
     ranked = votes.filter(F.col("path").isNotNull()).groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("n"), "path"))
     best = ranked.withColumn("place", place).filter(F.col("place") <= PATHS_PER_HOST)
@@ -173,4 +173,4 @@ def main_text(pages: DataFrame) -> DataFrame:
     joined = pages.select(*kept, host_of(F.col("url")).alias("host")).join(
         F.broadcast(paths) if paths.count() <= BROADCAST_HOSTS else paths, "host", "left"
     )
-    return joined.select(*kept, "paths").mapInArrow(extract, with_columns(pages.select(*kept), "text string"))
+    return map_batches(joined.select(*kept, "paths"), extract, with_columns(pages.select(*kept), "text string"))
