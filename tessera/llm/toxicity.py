@@ -42,29 +42,12 @@ def feature_sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(feature[order[a:b]]).astype(np.int32)
 
 
-def frequent_features(texts: DataFrame) -> np.ndarray:
-    """Which features at least ``MIN_TEXTS`` of the texts have, counted by many tasks."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(1 << BITS, dtype=np.int32)
-        for batch in batches:
-            for features in feature_sets(batch.column("text")):
-                found[features] += 1
-        used = np.flatnonzero(found)
-        yield pa.RecordBatch.from_pydict({"feature": pa.array(used.astype(np.int32)), "n": pa.array(found[used])})
-
-    counts = map_batches(texts.select("text"), count, "feature int, n int").groupBy("feature").agg(F.sum("n").alias("n"))
-    frequent = np.zeros(1 << BITS, dtype=bool)
-    frequent[counts.filter(F.col("n") >= MIN_TEXTS).select("feature").toPandas()["feature"].to_numpy(dtype=np.int64)] = True
-    return frequent
-
-
 def fit_toxicity(labelled: DataFrame, *, max_rows: int = MAX_TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit on ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1; NULL labels are left out).
 
     The model sees at most ``max_rows`` rows, those with the smallest hash of their id.
-    Many tasks turn the texts into features and one task fits the model; only the numbers
-    of frequent features and the weights that L1 leaves come to the driver.  Without any
+    Many tasks turn the texts into features and one task fits the model; only the
+    weights that L1 leaves come to the driver.  Without any
     labelled row every text scores 0.
     """
     chosen = (
@@ -76,18 +59,22 @@ def fit_toxicity(labelled: DataFrame, *, max_rows: int = MAX_TRAINING_ROWS) -> t
         return np.zeros(0, dtype=np.int64), np.zeros(0), -60.0
 
     rows = chosen.filter(F.col("_order") <= kept)
-    shared = labelled.sparkSession.sparkContext.broadcast(frequent_features(rows))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = pa.array([f[shared.value[f]] for f in feature_sets(batch.column("text"))], pa.list_(pa.int32()))
+            features = pa.array(list(feature_sets(batch.column("text"))), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("_order"), batch.column("label"), features], ["_order", "label", "features"])
 
     def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = [
-            (features.values.to_numpy(), 1.0, label)
-            for batch in batches for features, label in zip(batch.column("features"), batch.column("label").to_pylist(), strict=True)
-        ]
+        sets, labels, texts = [], [], np.zeros(1 << BITS, dtype=np.int32)
+        for batch in batches:
+            labels += batch.column("label").to_pylist()
+            for features in batch.column("features"):
+                sets.append(features.values.to_numpy())
+                texts[sets[-1]] += 1
+        for i, features in enumerate(sets):  # in place, so that both versions never fill the memory
+            sets[i] = features[texts[features] >= MIN_TEXTS]
+        examples = [(features, 1.0, label) for features, label in zip(sets, labels, strict=True)]
         fitted = train(Ftrl(1 << BITS, alpha=1.0, l1=2.0, l2=0.0), examples, epochs=4)
         weights = fitted.weights(slice(0, -1))[:, 0]
         used = np.flatnonzero(weights)
