@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tessera.llm.schemas import map_batches, with_columns
 
-#: Paths kept per host, best first; a page uses the first that it has.
+#: Paths kept per host, best first; a page uses the one that holds most of its text.
 PATHS_PER_HOST = 3
+#: A page's own best container is used instead if it holds so many times the text.
+CLEARLY_MORE = 1.5
 #: Hosts whose paths are sent to every executor at once (about 200 bytes each).
 BROADCAST_HOSTS = 200_000
 
@@ -65,6 +67,21 @@ class Page:
             inside[i] = i in wanted or parent >= 0 and inside[parent]
         return "\n".join(text for own, text in self.blocks if inside[own])
 
+    def main_text(self, ranked: list[str]) -> str:
+        """Text at the path of ``ranked`` that holds most, or in the page's own best container if that holds clearly more.
+
+        A path around a better ranked one always holds as much, so it doesn't replace that.
+        """
+        chosen, text = None, ""
+        for path in ranked:
+            wanted = {i for i, p in enumerate(self.paths) if p == path}
+            if wanted and not (text and chosen.startswith(f"{path}>")):
+                found = self.text_within(wanted)
+                if len(found) > len(text):
+                    chosen, text = path, found
+        own = self.text_within({self.best_container()})
+        return own if len(own) > CLEARLY_MORE * len(text) else text
+
 
 def _label(tag: str, attributes: str) -> str:
     """Tag and classes without numbers, which often differ from page to page."""
@@ -151,8 +168,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """Add ``text`` to every row of ``pages`` (``url``, ``html``).
 
     Every page votes for the path of its best container; the page is then read again
-    with the paths that win on its host.  A page without any of them uses its own best
-    container.  Character references are decoded, white space in a block becomes one
+    with the paths that win on its host, and uses the one that holds most of its text.
+    If its own best container holds clearly more, it uses that.  Character references are decoded, white space in a block becomes one
     space, and blocks are joined by line ends.  NULL, empty and textless pages give an
     empty string; pages without a URL vote together.
     """
@@ -161,12 +178,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for html, ranked in zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist(), strict=True):
-                page = parse(html or "")
-                path = next((p for p in ranked or () if p in page.paths), None)
-                wanted = {i for i, p in enumerate(page.paths) if p == path} if path is not None else {page.best_container()}
-                texts.append(page.text_within(wanted) or page.text_within({page.best_container()}))
+            sides = zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist(), strict=True)
+            texts = [parse(html or "").main_text(ranked or []) for html, ranked in sides]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], [*kept, "text"])
 
     paths = paths.checkpoint()

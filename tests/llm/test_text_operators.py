@@ -157,6 +157,17 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert got == {i: f"Head & tail {i}\nFirst bold text on\nSecond" for i in range(4)} | {8: "", 9: ""}
 
 
+def test_page_text_with_several_templates_on_a_host(spark):
+    long = "A long report. " * 20
+    templates = ["<div>{0}</div>", "<div>Photo: me</div><article>{0}</article>", "<div>Photo: me</div><section><p>{0}</section>"]
+    kinds = [0] * 6 + [1] * 4 + [2]
+    rows = [(i, "http://a.example/x", "<body>" + templates[k].format(f"{long}{i}")) for i, k in enumerate(kinds)]
+    got = web_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"{long}{i}" for i in range(len(kinds))}
+    page = web_text.parse(f"<body>Outside<article>{long}</article>")
+    assert page.main_text([">body>article", ">body"]) == long.strip()
+
+
 def test_archive_gives_every_record_back(spark, tmp_path):
     long = "é" * 600
     pages = spark.createDataFrame([(1, "u", long), (2, "u", long), (3, None, "x"), (4, "u", "x"), (5, "u", None)], "page_id long, url string, html string")
