@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +36,11 @@ _BLOCKS = _CONTAINERS | frozenset(
 )
 #: Elements that the same element, opened again, closes.
 _REPEATS = frozenset("dd dt li option td th tr".split())
+#: An article without an element of its own ends at these.
+_SITE_PARTS = frozenset("footer menu nav".split())
+_SITE_PART_NAME = re.compile(r"(?:^|[\s_-])(?:footer|menu|nav\w*|sidebar)(?=$|[\s_-])", re.IGNORECASE)
+#: Elements that hold a whole article or page.
+_BOUNDS = frozenset("article body html main".split())
 _CLUTTER = frozenset("aside button dialog footer form head header menu nav select".split())
 _CLUTTER_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|masthead|menu|modal|"
@@ -43,29 +49,73 @@ _CLUTTER_NAME = re.compile(
 )
 
 
+class Block(NamedTuple):
+    container: int
+    text: str
+    stretch: int  # number of menus, sidebars and footers before it
+    links: bool  # mostly links, and no heading
+
+
 @dataclass
 class Page:
-    """Text blocks in page order, each with the number of its container; containers by path and parent."""
+    """Text blocks in page order; containers by tag, path and parent."""
 
+    tags: list[str] = field(default_factory=lambda: [""])
     paths: list[str] = field(default_factory=lambda: [""])
     parents: list[int] = field(default_factory=lambda: [-1])
-    blocks: list[tuple[int, str]] = field(default_factory=list)
+    blocks: list[Block] = field(default_factory=list)
 
     def best_container(self) -> int:
         """Each block counts for its container, and half as much for each next one around it."""
         scores = [0.0] * len(self.paths)
-        for own, text in self.blocks:
+        for own, text, *_ in self.blocks:
             share = float(len(text))
             while own >= 0 and share >= 1:
                 scores[own] += share
                 own, share = self.parents[own], share / 2
         return max(range(len(scores)), key=scores.__getitem__)
 
-    def text_within(self, wanted: set[int]) -> str:
+    def _inside(self, wanted: set[int]) -> list[bool]:
         inside = [False] * len(self.paths)
         for i, parent in enumerate(self.parents):
             inside[i] = i in wanted or parent >= 0 and inside[parent]
-        return "\n".join(text for own, text in self.blocks if inside[own])
+        return inside
+
+    def _around(self, containers: set[int], tag: str) -> set[int]:
+        """The outermost elements ``tag`` that are or enclose the containers."""
+        found = set()
+        for i in containers:
+            outer = None
+            while i >= 0:
+                outer = i if self.tags[i] == tag else outer
+                i = self.parents[i]
+            if outer is not None:
+                found.add(outer)
+        return found
+
+    def article_text(self, wanted: set[int]) -> str:
+        """Text of the whole article that the containers, all of one path, are parts of.
+
+        The article is the ``article`` element around them, with the heading or lead before
+        it if it is the only one in ``main``; or else ``main``.  Without these elements it
+        goes on beside the containers up to the next menu, sidebar or footer, but for
+        lists of links.
+        """
+        articles, mains = self._around(wanted, "article"), self._around(wanted, "main")
+        core = self._inside(articles or mains or wanted)
+        own = [i for i, b in enumerate(self.blocks) if core[b.container]]
+        if not own:
+            return ""
+        others = {i for i, tag in enumerate(self.tags) if tag in ("article", "main") and not core[i]} - mains
+        if articles:
+            beside = self._inside(mains)
+            more = [] if any(beside[i] for i in others) else [i for i, b in enumerate(self.blocks[: own[0]]) if beside[b.container]]
+        elif mains:
+            more = []
+        else:
+            apart, stretches = self._inside(others), {self.blocks[i].stretch for i in own}
+            more = [i for i, b in enumerate(self.blocks) if b.stretch in stretches and not apart[b.container]]
+        return "\n".join(self.blocks[i].text for i in sorted({*own, *(i for i in more if not self.blocks[i].links)}))
 
     def main_text(self, ranked: list[str]) -> str:
         """Text at the path of ``ranked`` that holds most, or in the page's own best container if that holds clearly more.
@@ -76,10 +126,10 @@ class Page:
         for path in ranked:
             wanted = {i for i, p in enumerate(self.paths) if p == path}
             if wanted and not (text and chosen.startswith(f"{path}>")):
-                found = self.text_within(wanted)
+                found = self.article_text(wanted)
                 if len(found) > len(text):
                     chosen, text = path, found
-        own = self.text_within({self.best_container()})
+        own = self.article_text({self.best_container()})
         return own if len(own) > CLEARLY_MORE * len(text) else text
 
 
@@ -93,15 +143,18 @@ def _label(tag: str, attributes: str) -> str:
 def parse(html: str) -> Page:
     """Blocks outside menus, headers, footers, sidebars, notices, adverts, forms and comments."""
     page, words = Page(), []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, clutter
+    stretch = linked = 0
+    stack: list[tuple[str, int, bool, str]] = [("", 0, False, "")]  # tag, container, clutter, "a" in a link or "h" in a heading
     at = 0
 
     def end_block() -> None:
+        nonlocal linked
         if words:
             text = " ".join("".join(words).split())
             if text:
-                page.blocks.append((stack[-1][1], text))
+                page.blocks.append(Block(stack[-1][1], text, stretch, 2 * linked > len(text)))
             words.clear()
+        linked = 0
 
     def close(tag: str) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -112,6 +165,8 @@ def parse(html: str) -> Page:
     for m in _MARKUP.finditer(html):
         if m.start() > at and not stack[-1][2]:
             words.append(unescape(html[at : m.start()]))
+            if stack[-1][3] == "a":
+                linked += len(words[-1].strip())
         at = m.end()
         tag = (m[3] or "").lower()
         if tag in _BLOCKS:
@@ -129,14 +184,19 @@ def parse(html: str) -> Page:
                 close("p")
             elif tag in _REPEATS and tag in open_tags and not {"ul", "ol", "table", "dl"} & set(open_tags[len(open_tags) - open_tags[::-1].index(tag) :]):
                 close(tag)
-        _, container, clutter = stack[-1]
+        _, container, clutter, kind = stack[-1]
         named = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
+        if not clutter and (tag in _SITE_PARTS or tag in _BLOCKS and tag not in _BOUNDS and _SITE_PART_NAME.search(named)):
+            stretch += 1
         clutter = clutter or tag in _CLUTTER or bool(named and tag not in ("body", "html") and _CLUTTER_NAME.search(named))
         if tag in _CONTAINERS and not clutter:
             page.paths.append(f"{page.paths[container]}>{_label(tag, m[4])}")
             page.parents.append(container)
+            page.tags.append(tag)
             container = len(page.paths) - 1
-        stack.append((tag, container, clutter))
+        if kind != "h":
+            kind = "h" if tag in ("h1", "h2") else "a" if tag == "a" else "" if tag in _BLOCKS else kind
+        stack.append((tag, container, clutter, kind))
     if not stack[-1][2]:
         words.append(unescape(html[at:]))
     end_block()
@@ -169,7 +229,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Every page votes for the path of its best container; the page is then read again
     with the paths that win on its host, and uses the one that holds most of its text.
-    If its own best container holds clearly more, it uses that.  Character references are decoded, white space in a block becomes one
+    If its own best container holds clearly more, it uses that.  The text is that of the
+    whole article around the container.  Character references are decoded, white space in a block becomes one
     space, and blocks are joined by line ends.  NULL, empty and textless pages give an
     empty string; pages without a URL vote together.
     """

@@ -159,7 +159,7 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
 
 def test_page_text_with_several_templates_on_a_host(spark):
     long = "A long report. " * 20
-    templates = ["<div>{0}</div>", "<div>Photo: me</div><article>{0}</article>", "<div>Photo: me</div><section><p>{0}</section>"]
+    templates = ["<div>{0}</div>", "<div>Photo: me</div><article>{0}</article>", "<div>Photo: me</div><main><p>{0}</main>"]
     kinds = [0] * 6 + [1] * 4 + [2]
     rows = [(i, "http://a.example/x", "<body>" + templates[k].format(f"{long}{i}")) for i, k in enumerate(kinds)]
     got = web_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
@@ -168,6 +168,22 @@ def test_page_text_with_several_templates_on_a_host(spark):
     assert page.main_text([">body>article", ">body"]) == long.strip()
 
 
+@pytest.mark.parametrize("page", [
+    "<nav>Home</nav><article>{}</article><div>Photo: me</div>",
+    "<main><div>{}</div></main><div>Photo: me</div>",
+    "<main><h1>Head</h1><article><div class=intro>{1}</div><div class=body>{2}</div></article></main>",
+    "<nav>Home</nav><div class=post>{}</div><footer>me</footer><div>Photo: me</div>",
+    "<div class=nav>Home</div>{}<ul><li><a href=x>Another page</a></ul><footer>me</footer>",
+])
+def test_page_text_holds_the_whole_article(page):
+    head, lead, body = "Head", "Lead. " * 50, "Body. " * 90
+    inner = f"<h1><a href=x>{head}</a></h1><div class=intro>{lead}</div><div class=body><p>{body}</div>"
+    html = f"<body>{page.replace('{}', inner).replace('{1}', lead).replace('{2}', body)}"
+    found = web_text.parse(html)
+    want = "\n".join([head, lead.strip(), body.strip()])
+    assert found.main_text([]) == found.main_text([found.paths[found.best_container()]]) == want
+
+
 def test_archive_gives_every_record_back(spark, tmp_path):
     long = "é" * 600
     pages = spark.createDataFrame([(1, "u", long), (2, "u", long), (3, None, "x"), (4, "u", "x"), (5, "u", None)], "page_id long, url string, html string")
