@@ -38,17 +38,32 @@ _BLOCKS = _CONTAINERS | frozenset(
 _REPEATS = frozenset("dd dt li option td th tr".split())
 #: An article without an element of its own ends at these.
 _SITE_PARTS = frozenset("footer menu nav".split())
-_SITE_PART_NAME = re.compile(r"(?:^|[\s_-])(?:footer|menu|nav\w*|sidebar)(?=$|[\s_-])", re.IGNORECASE)
 #: Elements that hold a whole article or page.
 _BOUNDS = frozenset("article body html main".split())
 _CLUTTER = frozenset("aside button dialog footer form head header menu nav select".split())
-_CLUTTER_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|masthead|menu|modal|"
-    r"nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe)(?=$|[\s_-])",
-    re.IGNORECASE,
+_SITE_PART_NAMES = "footer|menu|nav|navbar|navigation|sidebar"
+_COMMENT_NAMES = "comments?|replies"
+_CLUTTER_NAMES = (
+    f"{_SITE_PART_NAMES}|{_COMMENT_NAMES}|ads?|advert|adverts|advertisements?|advertising|banner|breadcrumbs?|consent|cookies?|disclaimer|"
+    "header|masthead|modal|newsletter|notices?|popup|promos?|promotions?|related|share|sharing|social|sponsors?|sponsored|subscribe"
 )
 
 
+def _names(kinds: str) -> re.Pattern[str]:
+    """Whole class, id and role names of these kinds, also as in ``site-footer``, ``cookie-notice`` and ``related-posts``.
+
+    Names such as ``no-sidebar``, ``has-header`` and ``comments-open`` describe an element around the article.
+    """
+    more = "area|articles|bar|block|box|buttons|container|form|icons|links|list|posts|section|signup|slot|stories|unit|widgets?|wrapper"
+    return re.compile(
+        rf"(?<!\S)(?:(?:bottom|global|main|mobile|primary|secondary|site|top)[_-])?(?:{kinds})(?:[_-](?:{_CLUTTER_NAMES}|{more}))*(?!\S)",
+        re.IGNORECASE,
+    )
+
+
+_CLUTTER_NAME, _SITE_PART_NAME, _COMMENT_NAME = map(_names, (_CLUTTER_NAMES, _SITE_PART_NAMES, _COMMENT_NAMES))
+
+
 class Block(NamedTuple):
     container: int
     text: str
@@ -140,21 +155,47 @@ def _label(tag: str, attributes: str) -> str:
     return ".".join([tag, *filter(None, classes)])
 
 
+def _kept(marks: list[tuple[int, bool]], sizes: list[int]) -> list[bool]:
+    """Which elements named like clutter (number of the one around, comments or not) hold the page's text after all.
+
+    They hold more than half of the running text.  Comments often do beside a short
+    article, so they count only if there is nothing else.
+    """
+    within = list(sizes)
+    for i in range(len(marks) - 1, 0, -1):
+        within[marks[i][0]] += within[i]
+    kept = [True] * len(marks)
+    for i in range(1, len(marks)):
+        outer, comments = marks[i]
+        kept[i] = kept[outer] and (within[i] == within[0] if comments else 2 * within[i] > within[0])
+    return kept
+
+
 def parse(html: str) -> Page:
-    """Blocks outside menus, headers, footers, sidebars, notices, adverts, forms and comments."""
-    page, words = Page(), []
-    stretch = linked = 0
-    stack: list[tuple[str, int, bool, str]] = [("", 0, False, "")]  # tag, container, clutter, "a" in a link or "h" in a heading
+    """Blocks outside menus, headers, footers, sidebars, notices, adverts, forms and comments.
+
+    Elements are told by tag or by name; ``article`` and ``main`` are never clutter by
+    name, nor is what holds most of the page's running text.
+    """
+    page = Page()
+    words: list[tuple[int, bool, str]] = []  # mark, in a link, text
+    found: list[tuple[int, int, bool, list[tuple[int, bool, str]]]] = []  # container, stretch, heading, words
+    marks, sizes = [(0, False)], [0]  # elements named like clutter, and the running text directly in each
+    stretch = 0
+    stack: list[tuple[str, int, bool, str, int]] = [("", 0, False, "", 0)]  # tag, container, clutter, "a" in a link or "h" in a heading, mark
     at = 0
 
+    def add(text: str) -> None:
+        _, _, _, kind, mark = stack[-1]
+        words.append((mark, kind == "a", text))
+        if kind != "a":
+            sizes[mark] += len(text.strip())
+
     def end_block() -> None:
-        nonlocal linked
+        nonlocal words
         if words:
-            text = " ".join("".join(words).split())
-            if text:
-                page.blocks.append(Block(stack[-1][1], text, stretch, 2 * linked > len(text)))
-            words.clear()
-        linked = 0
+            found.append((stack[-1][1], stretch, stack[-1][3] == "h", words))
+            words = []
 
     def close(tag: str) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -164,15 +205,13 @@ def parse(html: str) -> Page:
 
     for m in _MARKUP.finditer(html):
         if m.start() > at and not stack[-1][2]:
-            words.append(unescape(html[at : m.start()]))
-            if stack[-1][3] == "a":
-                linked += len(words[-1].strip())
+            add(unescape(html[at : m.start()]))
         at = m.end()
         tag = (m[3] or "").lower()
         if tag in _BLOCKS:
             end_block()
         elif tag == "br":
-            words.append(" ")
+            add(" ")
         if not tag or tag in _EMPTY:
             continue
         if m[2]:
@@ -184,11 +223,15 @@ def parse(html: str) -> Page:
                 close("p")
             elif tag in _REPEATS and tag in open_tags and not {"ul", "ol", "table", "dl"} & set(open_tags[len(open_tags) - open_tags[::-1].index(tag) :]):
                 close(tag)
-        _, container, clutter, kind = stack[-1]
-        named = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
-        if not clutter and (tag in _SITE_PARTS or tag in _BLOCKS and tag not in _BOUNDS and _SITE_PART_NAME.search(named)):
+        _, container, clutter, kind, mark = stack[-1]
+        named = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] and tag not in _BOUNDS else ""
+        if not clutter and not mark and (tag in _SITE_PARTS or tag in _BLOCKS and named and _SITE_PART_NAME.search(named)):
             stretch += 1
-        clutter = clutter or tag in _CLUTTER or bool(named and tag not in ("body", "html") and _CLUTTER_NAME.search(named))
+        clutter = clutter or tag in _CLUTTER
+        if named and not clutter and _CLUTTER_NAME.search(named):
+            marks.append((mark, bool(_COMMENT_NAME.search(named))))
+            sizes.append(0)
+            mark = len(marks) - 1
         if tag in _CONTAINERS and not clutter:
             page.paths.append(f"{page.paths[container]}>{_label(tag, m[4])}")
             page.parents.append(container)
@@ -196,10 +239,16 @@ def parse(html: str) -> Page:
             container = len(page.paths) - 1
         if kind != "h":
             kind = "h" if tag in ("h1", "h2") else "a" if tag == "a" else "" if tag in _BLOCKS else kind
-        stack.append((tag, container, clutter, kind))
+        stack.append((tag, container, clutter, kind, mark))
     if not stack[-1][2]:
-        words.append(unescape(html[at:]))
+        add(unescape(html[at:]))
     end_block()
+    kept = _kept(marks, sizes)
+    for container, before, heading, parts in found:
+        text = " ".join("".join(t for mark, _, t in parts if kept[mark]).split())
+        if text:
+            linked = sum(len(t.strip()) for mark, link, t in parts if link and kept[mark])
+            page.blocks.append(Block(container, text, before, not heading and 2 * linked > len(text)))
     return page
 
 

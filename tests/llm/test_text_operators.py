@@ -184,6 +184,17 @@ def test_page_text_holds_the_whole_article(page):
     assert found.main_text([]) == found.main_text([found.paths[found.best_container()]]) == want
 
 
+@pytest.mark.parametrize("opening", [
+    "<main class='content no-sidebar'>", "<div class='page has-header'>", "<article class='post comments-open'>", "<article class=related>",
+    "<div class=header>", "<div class='layout sidebar-right'>", "<span id=banner>",
+])
+def test_page_text_keeps_an_article_with_a_name_like_clutter(opening):
+    text = "A long report. " * 20
+    clutter = "<div class='cookie-notice'>Accept</div><div id=site-footer>me</div><ul class='x related-posts'><li>More</ul><div class=comments>Nice!</div>"
+    assert web_text.parse(f"<body>{opening}<p>{text}</p>{clutter}").main_text([]) == text.strip()
+    assert web_text.parse(f"<body><p>Short.<span class=share>Tell</span> End<div class=comments>{text}</div>").main_text([]) == "Short. End"
+
+
 def test_archive_gives_every_record_back(spark, tmp_path):
     long = "é" * 600
     pages = spark.createDataFrame([(1, "u", long), (2, "u", long), (3, None, "x"), (4, "u", "x"), (5, "u", None)], "page_id long, url string, html string")
