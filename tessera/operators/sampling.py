@@ -11,14 +11,24 @@ from tessera.operators.indexing import with_index, with_index_and_count
 from tessera.runtime import checkpoint_root
 
 
+#: Copies of one row that a task numbers at once.
+COPIES_AT_ONCE = 100_000
+
+
 def _drawn(df: DataFrame, seed: int) -> DataFrame:
     """``df`` with a number ``_tessera_r`` in [0, 1) that depends on the seed and the row alone.
 
-    Equal rows are counted and numbered, so that each gets a number of its own.  How
-    the input is split into tasks makes no difference.
+    Equal rows are counted and numbered, so that each gets a number of its own; the
+    copies of a very frequent row are numbered by many tasks.  How the input is split
+    into tasks makes no difference.
     """
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_tessera_n"))
-    numbered = copies.withColumn("_tessera_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_tessera_n")))
+    first, n, step = F.col("_tessera_first"), F.col("_tessera_n"), F.lit(COPIES_AT_ONCE).cast("long")
+    few = copies.filter(n <= step).withColumn("_tessera_first", F.lit(1).cast("long"))
+    many = copies.filter(n > step).withColumn("_tessera_first", F.explode(F.sequence(F.lit(1).cast("long"), n, step)))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number, as such small rows would be merged
+    parts = few.unionByName(many.repartition(tasks, "_tessera_first", *df.columns))
+    numbered = parts.withColumn("_tessera_copy", F.explode(F.sequence(first, F.least(n, first + step - 1))))
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_tessera_copy", *df.columns), 11)
     return numbered.select(*df.columns, (bits * 2.0**-53).alias("_tessera_r"))
 
@@ -31,10 +41,18 @@ def sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, rows)`` rows uniformly without replacement; the same seed gives the same rows.
 
-    The rows with the ``n`` smallest draws win: each task keeps its own smallest ones,
-    and these are merged.
+    The rows with the ``n`` smallest draws win.  They are numbered in the order of their
+    draws, over many tasks; draws too large to be among them are left out before.
     """
-    return _drawn(df, seed).orderBy("_tessera_r", *df.columns).limit(n).drop("_tessera_r")
+    total = df.count()
+    if n <= 0 or total == 0:
+        return df.limit(0)
+    drawn, order = _drawn(df, seed), ["_tessera_r", *df.columns]
+    likely = drawn.filter(F.col("_tessera_r") < (n + 8 * n**0.5 + 30) / total)
+    indexed, found = with_index_and_count(likely, order, "_tessera_i")
+    if found < min(n, total):
+        indexed = with_index(drawn, order, "_tessera_i")
+    return indexed.filter(F.col("_tessera_i") < n).drop("_tessera_i", "_tessera_r")
 
 
 def sample_n_with_replacement(df: DataFrame, n: int, seed: int) -> DataFrame:

@@ -102,3 +102,13 @@ def test_samples_do_not_depend_on_how_rows_are_split(spark):
     same = spark.range(1000).selectExpr("1 AS v")
     assert 200 < sampling.sample(same, 0.3, 1).count() < 400
     assert sampling.sample_n(same, 120, 1).count() == 120
+
+
+def test_samples_spread_large_results_and_frequent_rows(spark, monkeypatch):
+    same = spark.range(1000).selectExpr("1 AS v")
+    monkeypatch.setattr(sampling, "COPIES_AT_ONCE", 30)
+    assert sampling.sample(same, 1.0, 1).groupBy(F.spark_partition_id()).count().count() > 1
+    rows = spark.range(3000).selectExpr("id % 900 AS v")
+    large = sampling.sample_n(rows, 2000, 1)
+    assert large.count() == 2000 and large.exceptAll(rows).count() == 0
+    assert large.groupBy(F.spark_partition_id()).count().count() > 1
