@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,9 +34,30 @@ def _drawn(df: DataFrame, seed: int) -> DataFrame:
     return numbered.select(*df.columns, (bits * 2.0**-53).alias("_tessera_r"))
 
 
-def sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; the same seed gives the same rows."""
-    return _drawn(df, seed).filter(F.col("_tessera_r") < fraction).drop("_tessera_r")
+def _poisson_bounds(mean: float) -> list[float]:
+    """Chances of at most 0, 1, 2, ... events, as far as a draw of 53 bits tells them from 1."""
+    bounds, total, k = [], 0.0, 0
+    while True:
+        chance = math.exp(k * math.log(mean) - mean - math.lgamma(k + 1))
+        if k > mean and chance < 2.0**-54:
+            return bounds
+        total += chance
+        bounds.append(total)
+        k += 1
+
+
+def sample(df: DataFrame, fraction: float, seed: int, *, replace: bool = False) -> DataFrame:
+    """Each row kept independently with probability ``fraction``; the same seed gives the same rows.
+
+    With ``replace``, each row comes a Poisson-distributed number of times, ``fraction``
+    on average, which may exceed 1.
+    """
+    drawn = _drawn(df, seed)
+    if not replace or fraction <= 0:
+        return drawn.filter(F.col("_tessera_r") < fraction).drop("_tessera_r")
+    bounds = F.array(*map(F.lit, _poisson_bounds(fraction)))
+    times = F.size(F.filter(bounds, lambda bound: bound <= F.col("_tessera_r")))
+    return drawn.withColumn("_tessera_r", F.explode(F.array_repeat(F.lit(0), times))).drop("_tessera_r")
 
 
 def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:

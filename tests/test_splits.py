@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from tessera.operators import indexing, sampling
@@ -112,3 +114,14 @@ def test_samples_spread_large_results_and_frequent_rows(spark, monkeypatch):
     large = sampling.sample_n(rows, 2000, 1)
     assert large.count() == 2000 and large.exceptAll(rows).count() == 0
     assert large.groupBy(F.spark_partition_id()).count().count() > 1
+
+
+def test_sample_with_replacement_repeats_rows(spark):
+    rows = spark.range(4000)
+    for fraction in (0.5, 3.0):
+        drawn = sampling.sample(rows, fraction, 2, replace=True)
+        times = [r["count"] for r in drawn.groupBy("id").count().collect()]
+        assert abs(sum(times) - 4000 * fraction) < 5 * (4000 * fraction) ** 0.5
+        assert abs(4000 - len(times) - 4000 * math.exp(-fraction)) < 5 * (4000 * math.exp(-fraction)) ** 0.5
+        assert drawn.exceptAll(sampling.sample(rows.repartition(7), fraction, 2, replace=True)).count() == 0
+    assert sampling.sample(rows, 0, 2, replace=True).count() == 0
