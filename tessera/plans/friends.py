@@ -42,7 +42,7 @@ def friend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def friend_profiles_pandas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member profiles of :func:`friend_profiles`, computed through the pandas API on Spark."""
+    """The member profiles of :func:`friend_profiles`, computed in pandas, batch by batch."""
     return extensions.profiles_with_pandas(tables.friends(spark, data_dir))
 
 
