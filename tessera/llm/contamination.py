@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -57,27 +58,36 @@ class WindowIndex:
                 yield first + end + 1 - length, first + end + 1, owners
 
 
-def _search(column: pa.Array, index: WindowIndex) -> Iterator[tuple[int, np.ndarray, list[int], np.ndarray]]:
-    """Per text: number of words, numbers of the hit words, items, and character offsets of hit runs."""
+def _search(
+    column: pa.Array, index: WindowIndex, earlier: Iterable[tuple[list[int], list[int]]]
+) -> Iterator[tuple[int, np.ndarray, list[int], np.ndarray]]:
+    """Per text: number of words, numbers of the hit words, items, and character offsets of hit runs.
+
+    ``earlier`` has the hit words and items that other portions of the benchmark gave for each text.
+    """
+    earlier = iter(earlier)
     for chunk in scanning.chunks(column):
         w = scanning.words(chunk, scanning.ALPHANUMERIC)
         bounds = w.bounds(len(chunk)).tolist()
         offsets = None
         for i in range(len(chunk)):
             a, b = bounds[i], bounds[i + 1]
-            items: set[int] = set()
+            hit_before, items_before = next(earlier)
+            items = set(items_before)
             change = None
             for first, last, owners in index.occurrences(w.hash[a:b]):
                 change = np.zeros(b - a + 1, dtype=np.int64) if change is None else change
                 change[first] += 1
                 change[last] -= 1
                 items.update(owners)
-            if change is None:
+            hit = np.flatnonzero(np.cumsum(change[:-1]) > 0) if change is not None else np.zeros(0, dtype=np.int64)
+            if hit_before:
+                hit = np.union1d(hit, np.array(hit_before, dtype=np.int64))
+            if not len(hit):
                 yield b - a, np.zeros(0, dtype=np.int64), [], np.zeros(0, dtype=np.int64)
                 continue
             if offsets is None:  # characters before each byte
                 offsets = np.concatenate(([0], np.cumsum((chunk.data & 0xC0) != 0x80)))
-            hit = np.flatnonzero(np.cumsum(change[:-1]) > 0)
             begins = hit[np.concatenate(([True], np.diff(hit) > 1))]
             ends = hit[np.concatenate((np.diff(hit) > 1, [True]))]
             spans = np.stack((w.start[a + begins], w.end[a + ends]), axis=1).ravel()
@@ -109,10 +119,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, width: int = 13) ->
         def search(batches: Iterator[pa.RecordBatch], shared=shared, later=portion > 0) -> Iterator[pa.RecordBatch]:
             index = WindowIndex(shared.value, width)
             for batch in batches:
-                rows = list(_search(batch.column("text"), index))
-                if later:
-                    earlier = zip(*(batch.column(c).to_pylist() for c in names), strict=True)
-                    rows = [_merged(x, y) for x, y in zip(rows, earlier, strict=True)]
+                earlier = zip(*(batch.column(c).to_pylist() for c in ("hit_words", "item_ids")), strict=True) if later else repeat(([], []))
+                rows = list(_search(batch.column("text"), index, earlier))
                 columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(_KINDS)]
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *columns], [*kept, *names])
 
@@ -123,18 +131,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, width: int = 13) ->
 _KINDS = (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int32()))
 
 
-def _merged(x: tuple, y: tuple) -> tuple:
-    """Hits of two portions of the benchmark in one text; overlapping runs become one."""
-    edges = sorted([*zip(x[3][::2], x[3][1::2], strict=True), *zip(y[3][::2], y[3][1::2], strict=True)])
-    spans: list[int] = []
-    for begin, end in edges:
-        if spans and begin <= spans[-1]:
-            spans[-1] = max(spans[-1], end)
-        else:
-            spans += [begin, end]
-    return x[0], sorted({*map(int, x[1]), *y[1]}), sorted({*x[2], *y[2]}), spans
-
-
 def with_contamination(found: DataFrame) -> DataFrame:
     """Add ``n_hit`` and ``contaminated``: at least one word in twenty lies in a benchmark window."""
     hit = F.size("hit_words").cast("long")

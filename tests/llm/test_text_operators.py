@@ -134,6 +134,17 @@ def test_passages_equal_plain_search(spark, docs, texts):
         assert [w for s in spans for w in split(s)] == [words[i] for i in sorted(hit)]
 
 
+def test_hit_runs_do_not_depend_on_the_size_of_the_benchmark(spark, monkeypatch):
+    words = [f"word{i}" for i in range(100)]
+    items = [(i, " ".join(words[13 * i : 13 * i + 13])) for i in range(6)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "é " + items[2][1]), (3, None)], "doc_id long, text string")
+    one = sorted(contamination.find_passages(docs, benchmark).collect())
+    assert one[0]["hit_spans"] == [0, len(" ".join(words[:78]))]
+    monkeypatch.setattr(contamination, "AUTOMATON_BYTES", 200)
+    assert sorted(contamination.find_passages(docs, benchmark).collect()) == one
+
+
 def test_shards_match_the_mixture(docs):
     rows = sharding.interleaved_shards(docs.select("doc_id", "source"), 4, order=(F.col("doc_id"),)).collect()
     by_shard = {s: sorted(r["slot"] for r in rows if r["shard"] == s) for s in range(4)}
