@@ -216,9 +216,13 @@ def _filtered(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_batches(meetings.join(sides[0], "a").join(sides[1], "b"), keep, "src long, dst long")
 
 
-def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest position linked with each set, directly or through others; and each set's number of links.
+def linked_sets(
+    sets: list[np.ndarray], percent: int, copies: np.ndarray, block: np.ndarray, counted: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest position linked with each set, directly or through others; and the number of texts that each set is linked with.
 
+    ``copies`` says how many texts have each set.  Links within a ``block`` are only
+    counted if it is among ``counted``, as the same block is compared in several tasks.
     Overlaps are counted by reading, for each set, the lists of the sets that hold each of
     its shingles.
     """
@@ -236,7 +240,10 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
         take = np.repeat(ends[own] - np.cumsum(n), n) + np.arange(n.sum())
         overlap = np.bincount(holders[take], minlength=len(sets))
         near = np.flatnonzero(100 * overlap >= percent * (size + size[i] - overlap))
-        links[i] = len(near) - 1
+        others = near[near != i]
+        if block[i] not in counted:
+            others = others[block[others] != block[i]]
+        links[i] = copies[others].sum()
         groups = np.unique(label[near])
         if len(groups) > 1:
             label[np.isin(label, groups)] = groups[0]
@@ -246,13 +253,15 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
 def _links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Edges ``(src, dst)`` that connect similar sets, from the texts of one document for each set.
 
-    ``members`` has ``doc_id``, ``key``, ``n`` and ``blob``, sets that may be connected.  A
+    ``links`` of all rows with the same ``dst`` add up to the number of texts with other sets
+    that this set is linked with; some rows are there only for it and lead from a set to itself.
+    ``members`` has ``doc_id``, ``key``, ``n``, ``copies`` and ``blob``, sets that may be connected.  A
     large blob is split into blocks, and each pair of blocks is compared by one task.
     """
     blocks = members.groupBy("blob").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own))
-    placed = members.join(blocks, "blob").select("doc_id", F.col("key").alias("expected"), "blob", own.alias("own"), others.alias("others"))
+    placed = members.join(blocks, "blob").select("doc_id", F.col("key").alias("expected"), "copies", "blob", own.alias("own"), others.alias("others"))
     few = placed.count() <= BROADCAST_ROWS
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,34 +270,37 @@ def _links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
                 part = batch.slice(chunk.first, len(chunk))
                 sets = list(shingle_sets(chunk))
                 right = pa.array([set_key(s) == k for s, k in zip(sets, part.column("expected").to_pylist(), strict=True)], pa.bool_())
-                columns = [part.column("expected"), part.column("blob"), part.column("own"), part.column("others"), pa.array([s.tobytes() for s in sets], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "blob", "own", "others", "shingles"]).filter(right)
+                columns = [part.column("expected"), part.column("copies"), part.column("blob"), part.column("own"), part.column("others"), pa.array([s.tobytes() for s in sets], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "copies", "blob", "own", "others", "shingles"]).filter(right)
 
     texts = docs.select("doc_id", "text").join(F.broadcast(placed) if few else placed, "doc_id")
-    sets = map_batches(texts, sets_of, "key long, blob long, own int, others array<int>, shingles binary")
+    sets = map_batches(texts, sets_of, "key long, copies long, blob long, own int, others array<int>, shingles binary")
     spread = sets.withColumn("other", F.explode("others")).select(
-        "blob", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "shingles"
+        "blob", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "key", "copies", "shingles"
     )
 
     def connect(table: pa.Table) -> pa.Table:
         keys = np.array(table.column("key").to_pylist(), dtype=np.int64)
         _, once = np.unique(keys, return_index=True)
         shingles = table.column("shingles").to_pylist()
-        label, _ = linked_sets([np.frombuffer(shingles[i], dtype=np.uint64) for i in once], percent)
-        joined = np.flatnonzero(label != np.arange(len(label)))
-        return pa.table({"src": keys[once][label[joined]], "dst": keys[once][joined]})
+        copies, own = (table.column(c).to_numpy()[once] for c in ("copies", "own"))
+        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+        # The first block's own pairs count beside the second block, those of any other beside the first.
+        counted = [i] if i == j else [0, 1] if (i, j) == (0, 1) else [j] if i == 0 else []
+        label, links = linked_sets([np.frombuffer(shingles[x], dtype=np.uint64) for x in once], percent, copies, own, counted)
+        told = np.flatnonzero((label != np.arange(len(label))) | (links > 0))
+        return pa.table({"src": keys[once][label[told]], "dst": keys[once][told], "links": links[told]})
 
-    return spread.groupBy("blob", "i", "j").applyInArrow(connect, "src long, dst long")
+    return spread.groupBy("blob", "i", "j").applyInArrow(connect, "src long, dst long, links long")
 
 
 def similar_groups(docs: DataFrame, *, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Two texts are linked if their sets of shingles overlap in at least ``percent`` of their
     union; ``component_id`` is the smallest ``doc_id`` that links lead to.  Texts without
     words have no shingles and are linked with nothing.  Equal sets are handled as one.
-    All links that connect different texts are found; those inside a group that is
-    connected already are not listed.  Rows that share a ``doc_id`` are told apart by text.
+    ``n_links`` is the number of other rows that a text is linked with.  Rows that share a ``doc_id`` are told apart by text.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -296,16 +308,20 @@ def similar_groups(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     common, pairs_up_to = common_shingles(docs)
     _describe(docs, common, percent, pairs_up_to).write.parquet(path)
     rows = spark.read.parquet(path)
-    sets = rows.filter(F.col("n") > 0).groupBy("key", "n").agg(F.min("doc_id").alias("doc_id"), F.max("profile").alias("profile"))
+    sets = rows.filter(F.col("n") > 0).groupBy("key", "n").agg(F.min("doc_id").alias("doc_id"), F.max("profile").alias("profile"), F.count(F.lit(1)).alias("copies"))
     edges = _filtered(_meetings(rows, percent), sets, percent)
     blobs = component_labels(edges)
-    members = sets.select("doc_id", "key", "n").join(blobs.select(F.col("node").alias("key"), F.col("label").alias("blob")), "key").checkpoint()
-    linked = component_labels(_links(docs, members, percent)).select(F.col("node").alias("key"), "label")
+    members = sets.select("doc_id", "key", "n", "copies").join(blobs.select(F.col("node").alias("key"), F.col("label").alias("blob")), "key").checkpoint()
+    links = _links(docs, members, percent).checkpoint()
+    linked = component_labels(links.filter("src != dst").select("src", "dst")).select(F.col("node").alias("key"), "label")
     labelled = sets.select("key", "doc_id").join(linked, "key")
     least = labelled.groupBy("label").agg(F.min("doc_id").alias("least"))
     joined = labelled.join(least, "label").select("key", "least")
-    alone = sets.join(joined, "key", "left").select("key", F.coalesce("least", "doc_id").alias("component_id"))
+    counts = links.groupBy(F.col("dst").alias("key")).agg(F.sum("links").alias("links"))
+    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    alone = sets.join(joined, "key", "left").join(counts, "key", "left").select("key", F.coalesce("least", "doc_id").alias("component_id"), n_links.alias("n_links"))
     return (
         rows.select("doc_id", "n", "key").join(alone, "key", "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
     )

@@ -76,7 +76,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents connected by a similarity of at least 0.8."""
-    return jaccard.similar_groups(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    groups = jaccard.similar_groups(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,19 +93,31 @@ def test_fullest_choice_is_the_best_one():
         assert all(n <= counts[k] for k, n in chosen.items())
 
 
-def test_similar_groups_equal_all_pairs(docs, texts):
-    sets = [shingles(t) for t in texts]
+@pytest.mark.parametrize("block", [400_000, 40])
+def test_similar_groups_equal_all_pairs(docs, texts, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", block)
+    sets, links = [shingles(t) for t in texts], [0] * len(texts)
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
+                links[i] += 1
+                links[j] += 1
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     got = sorted(tuple(r) for r in jaccard.similar_groups(docs).collect())
-    assert got == [(i, len(s), group[i]) for i, s in enumerate(sets)]
+    assert got == [(i, len(s), group[i], links[i]) for i, s in enumerate(sets)]
     assert jaccard.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_links_are_counted_for_every_member_of_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 300)
+    words = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"{words} end{i % 20}") for i in range(30)]
+    got = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == [(i, 57, 0, 29) for i in range(30)]
+
+
 def test_long_lists_stay_connected(monkeypatch):
     monkeypatch.setattr(jaccard, "PAIRED_LIST", 3)
     entries = np.array([[1] * 5 + [2] * 2 + [3], [9, 8, 7, 6, 5, 4, 3, 2], [10] * 8])
