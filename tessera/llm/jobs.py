@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import contamination, jaccard, language, neighbours, packing, sharding, token_files, toxicity, web_archive, web_text
+from tessera.llm import alignment, contamination, jaccard, language, neighbours, packing, sharding, sketching, token_files, toxicity, web_archive, web_text
 from tessera.runtime import new_run_dir
 from tessera.sources.tables import read_table
 
@@ -98,3 +98,14 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", "doc_id", "text", "lang").withColumn("held_out", _fold(4) == 2)
     model = language.fit_language_model(docs.filter(~F.col("held_out")))
     return language.identify_language(docs.select("doc_id", "text", "held_out"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common their linked ids are."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return alignment.with_link_counts(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents found by sketches, and the one of each group that is kept."""
+    return sketching.near_duplicates(read_table(spark, data_dir, "documents", "doc_id", "text"))
