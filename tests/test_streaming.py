@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import uuid
 
+import pytest
+
 from tessera.operators import access_log as al
 from tessera.streaming import access_streams as st
 
@@ -83,3 +87,51 @@ def test_unfinished_attempt_never_counts(spark, tmp_path):
     # Made up for the test: what a task leaves when its application dies half-way.
     spark.range(2).write.parquet(f"{out}/batch_id=0/attempt=0")
     assert st.committed(spark, out).count() == 10
+
+
+def _visits(requests: list[tuple[str, int, int]]) -> list[tuple]:
+    """Runs of requests (host, minute, size) of a host that are at most 30 minutes apart, in plain Python."""
+    out: list[list] = []
+    for host, minute, size in sorted(requests):
+        if out and out[-1][0] == host and minute - out[-1][2] <= 30:
+            out[-1][2:] = [minute, out[-1][3] + 1, out[-1][4] + size]
+        else:
+            out.append([host, minute, minute, 1, size])
+    return sorted(map(tuple, out))
+
+
+@pytest.mark.parametrize("arrivals", [[6], [2, 4], [1, 1, 1, 1, 1, 1]])
+def test_visits_do_not_depend_on_batches(spark, tmp_path, arrivals):
+    """Late lines lengthen visits and join two; each arrival is one run of the stream."""
+    start = dt.datetime(2024, 3, 1)
+    files = [[("a", 0), ("b", 5), ("a", 70)], [("a", 30), ("a", 101)], [("a", 40), ("b", 36), ("b", 36)], [("a", 2900), ("junk", 0)],
+             [("b", 2860), ("c", 100)], [("a", 9000)]]  # made up for the test
+    logs, out, ckpt = tmp_path / "logs", f"{tmp_path}/out", f"{tmp_path}/ckpt"
+    requests, n = [], 0
+    for count in arrivals:
+        for rows in files[n : n + count]:
+            n += 1
+            text = []
+            for host, minute in rows:
+                at = start + dt.timedelta(minutes=minute)
+                text.append("junk" if host == "junk" else f'{host} - - [{at:%d/%b/%Y:%H:%M:%S} +0000] "GET /x HTTP/1.1" 200 {minute}')
+                requests += [(host, minute, minute)] if host != "junk" else []
+            (logs / f"h{n}").mkdir(parents=True)
+            (logs / f"h{n}" / "a.log").write_text("\n".join(text) + "\n")
+            os.utime(logs / f"h{n}" / "a.log", (n, n))
+        st.run_available(st.client_sessions(st.read_text_log_stream(spark, str(logs), 2)), st.snapshot_writer(out), name=f"t_{uuid.uuid4().hex[:8]}",
+                         checkpoint=ckpt, mode="append")
+    minutes = [(r["host"], *((r[c] - start).total_seconds() / 60 for c in ("session_start", "session_end")), r["requests"], r["bytes"])
+               for r in st.all_sessions(spark, out, ckpt).collect()]
+    assert sorted(minutes) == _visits(requests)
+    assert spark.read.format("statestore").load(ckpt).count() == 1  # only the last visit is still kept
+
+
+def test_a_run_that_takes_too_long_ends(spark, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _land(spark, landing, [("junk", "a", 1)])
+    with pytest.raises(TimeoutError):
+        st.run_available(st.line_total(st.read_log_stream(spark, landing)), st.snapshot_writer(out), name=f"t_{uuid.uuid4().hex[:8]}",
+                         checkpoint=str(tmp_path / "ckpt"), mode="complete", timeout_s=0.001, attempts=1)
+    _run(spark, st.line_total, st.snapshot_writer(out), landing, str(tmp_path / "ckpt"), "complete")
+    assert st.latest_snapshot(spark, out).first()["total"] == 1
