@@ -174,3 +174,37 @@ def connected_components(lines: DataFrame, col: str = "value") -> DataFrame:
     own = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
     labels = component_labels(edges_from_adjacency(lines, col).unionByName(own))
     return labels.select(F.col("node").alias("hero_id"), F.col("label").alias("component_id"))
+
+
+def pagerank(edges: DataFrame, nodes: DataFrame, *, damping: float = 0.85, accuracy: float = 1e-4, steps: int = 3) -> DataFrame:
+    """``(node, rank)``: each node's share of a random surfer's time; the ranks sum to 1.
+
+    The surfer follows an edge ``(src, dst)`` with probability ``damping``, and otherwise,
+    or at a node without out-edges, goes on at any node.  Nodes that no edge leads from
+    only scale all ranks alike, so they are left out of the iteration
+    ``x = 1 + damping * (what the in-neighbours pass on)`` and the result is scaled to 1.
+
+    If no value moves by more than ``e`` in a step, each lies within ``e / (1 - e)`` of its
+    exact value, because values are at least 1 and passing on is monotone.  So the loop
+    ends when every rank is proven to be within ``accuracy`` of its own exact value.
+    Between rounds all values are scaled to the sum that the exact ones must have, which
+    settles the slowest part of the difference at once.
+    Out-edges carry the share that each passes on.  What a popular node receives is summed
+    in every task first; each round of ``steps`` steps is checkpointed.
+    """
+    checkpoint_root(edges.sparkSession)
+    shares = edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    out = edges.join(shares, "src").select("src", "dst", "share").checkpoint()
+    ranks = nodes.select("node", F.lit(1 / (1 - damping)).alias("rank")).checkpoint()
+    if ranks.isEmpty():
+        return ranks
+    while True:
+        for _ in range(steps):
+            passed = out.join(ranks, out["src"] == ranks["node"]).select(F.col("dst").alias("node"), (F.col("share") * F.col("rank")).alias("sent"), F.lit(0.0).alias("before"))
+            kept = ranks.select("node", F.lit(0.0).alias("sent"), F.col("rank").alias("before"))
+            ranks = passed.unionByName(kept).groupBy("node").agg((1 + F.sum("sent")).alias("rank"), F.sum("before").alias("before"))
+        ranks = ranks.checkpoint()
+        count, moved, total, before = ranks.agg(F.count(F.lit(1)), F.max(F.abs(F.col("rank") - F.col("before"))), F.sum("rank"), F.sum("before")).first()
+        if moved <= accuracy / 3:
+            return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
+        ranks = ranks.select("node", (F.col("rank") * F.lit(count / (before - total + count))).alias("rank"))

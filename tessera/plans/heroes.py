@@ -42,6 +42,12 @@ def hero_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.connected_components(tables.hero_lines(spark, data_dir))
 
 
+def hero_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every hero: one counts for more when linked from influential heroes."""
+    nodes = graph.nodes_of(tables.hero_lines(spark, data_dir))
+    return graph.pagerank(hero_edges(spark, data_dir), nodes).select(F.col("node").alias("hero_id"), "rank")
+
+
 def hero_names_and_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hero: names and distinct neighbours side by side, empty arrays where a side is missing."""
     rows = graph.adjacency_rows(tables.hero_lines(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
+import numpy as np
 import pytest
 
 from tessera.operators import graph
@@ -87,3 +88,29 @@ def test_components_long_chain(spark):
     values = [f"{i} {i + 1}" for i in range(200, 0, -1)]
     got = {r["hero_id"]: r["component_id"] for r in graph.connected_components(_lines(spark, values)).collect()}
     assert got == {i: 1 for i in range(1, 202)}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_pagerank_is_close_to_the_exact_solution(spark, seed):
+    """Hubs, dead ends, self-references, parts without links between them and lone nodes; against a linear solver."""
+    rng = np.random.default_rng(seed)
+    n = 40
+    pairs = {(int(a), int(b)) for a, b in rng.integers(0, n - 5, (60, 2))} | {(i, 0) for i in range(1, 20)} | {(0, i) for i in range(20, 25)} | {(36, 37)}
+    if seed == 3:
+        pairs = {(0, 1), (1, 0)} | {(i, 0) for i in range(2, n)}  # a pair that keeps what it gets
+    edges = spark.createDataFrame(sorted(pairs), "src long, dst long")
+    found = dict(map(tuple, graph.pagerank(edges, spark.range(n).toDF("node")).collect()))
+    passed = np.full((n, n), 1 / n)  # column: where the surfer goes from a node
+    for a in {a for a, _ in pairs}:
+        to = [b for c, b in pairs if c == a]
+        passed[:, a] = 0
+        passed[to, a] = 1 / len(to)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * passed, np.full(n, 0.15 / n))
+    assert np.abs(np.array([found[i] for i in range(n)]) / exact - 1).max() < 1e-4
+    assert sum(found.values()) == pytest.approx(1)
+
+
+def test_pagerank_without_links(spark):
+    edges = spark.createDataFrame([], "src long, dst long")
+    assert graph.pagerank(edges, spark.range(0).toDF("node")).count() == 0
+    assert {round(r["rank"], 9) for r in graph.pagerank(edges, spark.range(4).toDF("node")).collect()} == {0.25}
