@@ -7,12 +7,18 @@ and per-partition code through ``mapInPandas``.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tessera.functions.bands import AGE_EDGES, AGE_LABELS
 
@@ -96,6 +102,65 @@ def fold(
     return df.mapInPandas(partial, schema).coalesce(1).mapInPandas(combine, schema)
 
 
+def fold_by_key(
+    df: DataFrame,
+    key: str,
+    step: Callable[[Any, pd.DataFrame], Any],
+    merge: Callable[[Any, Any], Any],
+    finish: Callable[[Any], Iterable[tuple]],
+    schema: str,
+    *,
+    keys_at_once: int = 100_000,
+) -> DataFrame:
+    """An aggregate of the user's own for each value of ``key``, combined before the shuffle.
+
+    ``step`` adds the rows of one key in an Arrow batch to a state (``None`` at first),
+    ``merge`` joins two states in any order, and ``finish`` turns the last one into result
+    rows of ``schema``, which follow the key; none is possible.  A task keeps at most about
+    ``keys_at_once`` states and sends each on as one row, so a key that holds most of the
+    table costs no more to shuffle than any other.  Rows whose key is NULL form a group.
+    """
+    key_type = StructType([StructField(key, df.schema[key].dataType)])
+    result = to_arrow_schema(StructType([*key_type.fields, *StructType.fromDDL(schema).fields]))
+    arrow_key = result.field(0).type
+
+    def states(held: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(held), arrow_key), pa.array(map(pickle.dumps, held.values()), pa.binary())], [key, "state"])
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict = {}
+        for batch in filter(len, batches):
+            codes = batch.column(key).dictionary_encode(null_encoding="encode")
+            order = np.argsort(codes.indices.to_numpy(), kind="stable")
+            ends = np.cumsum(np.bincount(codes.indices.to_numpy(), minlength=len(codes.dictionary))).tolist()
+            rows = batch.take(pa.array(order)).to_pandas()
+            for name, start, end in zip(codes.dictionary.to_pylist(), [0, *ends], ends, strict=False):
+                held[name] = step(held.get(name), rows.iloc[start:end])
+            if len(held) > keys_at_once:
+                yield states(held)
+                held = {}
+        yield states(held)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: list = []  # key and state of the group that may go on in the next batch
+        for batch in batches:
+            done = []
+            for name, state in zip(batch.column(key).to_pylist(), map(pickle.loads, batch.column("state").to_pylist()), strict=True):
+                if last and last[0] == name:
+                    last[1] = merge(last[1], state)
+                else:
+                    done += [(last[0], *row) for row in finish(last[1])] if last else []
+                    last = [name, state]
+            yield table(done)
+        yield table([(last[0], *row) for row in finish(last[1])] if last else [])
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], field.type) for i, field in enumerate(result)], schema=result)
+
+    partials = df.mapInArrow(partial, StructType([*key_type.fields, StructField("state", BinaryType())]))
+    return partials.repartition(key).sortWithinPartitions(key).mapInArrow(combine, StructType([*key_type.fields, *StructType.fromDDL(schema).fields]))
+
+
 def member_profiles(batch: pd.DataFrame) -> pd.DataFrame:
     """Age in ten years, age group and description of a batch of members; NULL where the age is."""
     age = batch["age"].astype("Int64")

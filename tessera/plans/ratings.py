@@ -8,13 +8,16 @@ is fixed as a multiset.  Positions come from range-partitioned numbering
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import udtf
 
 from tessera.functions.dates import epoch_seconds_to_utc_date
 from tessera.operators import indexing, relational, sampling
+from tessera.operators.extensions import register_udtf
 from tessera.runtime import new_run_dir
 from tessera.sources import tables, writers
 
@@ -182,6 +185,43 @@ def ratings_snapshot_by_year(spark: SparkSession, data_dir: str, out_dir: str |
     return snapshot_by_year(tables.ratings(spark, data_dir), out_dir or new_run_dir(spark, "ratings-by-year"))
 
 
+class RisingStreak:
+    """Table function over the ratings of one user in time order: the longest run in which each is higher than the last."""
+
+    def __init__(self) -> None:
+        self._user, self._run, self._best = None, None, None
+
+    def eval(self, row: Row) -> None:
+        rating, at = row["rating"], row["rated_at"]
+        if self._run and rating > self._run[2]:
+            self._run = (self._run[0] + 1, self._run[1], rating, self._run[3], at)
+        else:
+            self._run = (1, rating, rating, at, at)
+        if self._best is None or self._run[0] > self._best[0]:
+            self._user, self._best = row["user_id"], self._run
+
+    def terminate(self) -> Iterator[tuple]:
+        if self._best:
+            yield (self._user, *self._best)
+
+
+def rising_rating_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's longest run of rising ratings, the earliest on ties.
+
+    The function is called from SQL and keeps one run in memory, however many ratings a user has.
+    """
+    returns = "user_id long, length int, first_rating double, last_rating double, started_at long, ended_at long"
+    register_udtf(spark, "rising_streak", udtf(RisingStreak, returnType=returns))
+    return spark.sql(
+        """
+        SELECT * FROM rising_streak(
+          TABLE(SELECT user_id, movie_id, rating, rated_at FROM {ratings} WHERE rating IS NOT NULL)
+          PARTITION BY user_id ORDER BY (rated_at NULLS FIRST, movie_id, rating))
+        """,
+        ratings=tables.ratings(spark, data_dir),
+    )
+
+
 _ORDER_SQL = "rated_at NULLS FIRST, user_id, movie_id, rating NULLS FIRST"
 _USER_ORDER_SQL = "rated_at NULLS FIRST, movie_id, rating NULLS FIRST"
 
@@ -225,3 +265,15 @@ RATINGS_SNAPSHOT_BY_YEAR_SQL = """
 SELECT CAST(year(make_timestamp(rated_at * 1000000)) AS INTEGER) AS year, COUNT(*) AS n
 FROM movie_ratings GROUP BY 1
 """
+
+RISING_RATING_STREAKS_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY rated_at NULLS FIRST, movie_id, rating) AS i
+           FROM movie_ratings WHERE rating IS NOT NULL),
+steps AS (SELECT *, COALESCE(rating > LAG(rating) OVER (PARTITION BY user_id ORDER BY i), FALSE) AS rises FROM r),
+runs AS (SELECT *, SUM(CASE WHEN rises THEN 0 ELSE 1 END) OVER (PARTITION BY user_id ORDER BY i ROWS UNBOUNDED PRECEDING) AS run FROM steps),
+streaks AS (SELECT user_id, run, COUNT(*) AS n, MIN(rating) AS first_rating, MAX(rating) AS last_rating, MIN(i) AS a, MAX(i) AS b
+            FROM runs GROUP BY user_id, run),
+best AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY n DESC, run) AS place FROM streaks)
+SELECT t.user_id, CAST(t.n AS INTEGER) AS length, t.first_rating, t.last_rating, x.rated_at AS started_at, y.rated_at AS ended_at
+FROM best t JOIN r x ON x.user_id = t.user_id AND x.i = t.a JOIN r y ON y.user_id = t.user_id AND y.i = t.b WHERE t.place = 1
+"""

@@ -17,7 +17,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import summaries
+from tessera.runtime import new_run_dir
 from tessera.sources import tables
+from tessera.sources.ledger import LedgerSource
 
 
 def customer_top_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +46,14 @@ def order_amount_histogram(spark: SparkSession, data_dir: str, buckets: int = 10
     return summaries.histogram(tables.shop_orders(spark, data_dir), "amount", buckets)
 
 
+def order_ledger_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all order lines as one export of ledger files and return what the files hold."""
+    path = out_dir or new_run_dir(spark, "order-ledger")
+    spark.dataSource.register(LedgerSource)
+    tables.shop_orders(spark, data_dir).write.format("ledger").mode("append").save(path)
+    return spark.read.format("ledger").load(path)
+
+
 CUSTOMER_TOP_TOTALS_SQL = """
 SELECT customer_id, CAST(SUM(CAST(amount AS DECIMAL(20,2))) AS DECIMAL(20,2)) AS total_amount
 FROM shop_orders WHERE amount IS NOT NULL
@@ -91,6 +101,9 @@ ORDER BY b.bucket
 """
 
 
+ORDER_LEDGER_EXPORT_SQL = "SELECT customer_id, item_id, amount FROM shop_orders"
+
+
 def main(argv: list[str] | None = None) -> int:
     """Command-line job: top customer totals of an orders table."""
     parser = argparse.ArgumentParser(description="Top customers by total spend")

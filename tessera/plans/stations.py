@@ -6,11 +6,17 @@ A row is valid when its value is present and ``obs_date`` is a real
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from datetime import date, timedelta
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import yyyymmdd_to_date
-from tessera.operators import summaries
+from tessera.operators import extensions, summaries
 from tessera.sources import tables
 
 # Measures a station can report, in the order they are listed.
@@ -107,6 +113,50 @@ def station_precip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _day_bits(days: np.ndarray, first: int) -> int:
+    """A whole number whose bit ``k`` is set if day ``first + k`` is among ``days``."""
+    seen = np.zeros(int(days.max(initial=first)) - first + 1, dtype=bool)
+    seen[days - first] = True
+    return int.from_bytes(np.packbits(seen, bitorder="little").tobytes(), "little")
+
+
+class DrySpell:
+    """Mergeable state of one station: its first day, and which days from then on had rain or none."""
+
+    @staticmethod
+    def step(state: tuple[int, int, int] | None, rows: pd.DataFrame) -> tuple[int, int, int]:
+        days, wet = rows["day"].to_numpy(), rows["value"].to_numpy() > 0
+        first = int(days.min())
+        found = (first, _day_bits(days[~wet], first), _day_bits(days[wet], first) if wet.any() else 0)
+        return DrySpell.merge(state, found) if state else found
+
+    @staticmethod
+    def merge(a: tuple[int, int, int], b: tuple[int, int, int]) -> tuple[int, int, int]:
+        first = min(a[0], b[0])
+        return first, a[1] << a[0] - first | b[1] << b[0] - first, a[2] << a[0] - first | b[2] << b[0] - first
+
+    @staticmethod
+    def finish(state: tuple[int, int, int]) -> Iterator[tuple[int, date, date]]:
+        """Length, first and last day of the longest spell, the earliest on ties; nothing without a dry day."""
+        first, dry, wet = state
+        spells = re.finditer("1+", bin(dry & ~wet)[:1:-1])
+        best = max(spells, key=lambda spell: len(spell[0]), default=None)
+        if best:
+            begin = date(1970, 1, 1) + timedelta(days=first + best.start())
+            yield len(best[0]), begin, begin + timedelta(days=len(best[0]) - 1)
+
+
+def station_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive days without precipitation per station.
+
+    Each task sums up a station's days as bits, so only one small row per station
+    and task is shuffled.
+    """
+    v = valid_observations(_obs(spark, data_dir)).filter(F.col("measure") == "PRCP")
+    days = v.select("station_id", F.unix_date("obs_day").alias("day"), "value")
+    return extensions.fold_by_key(days, "station_id", DrySpell.step, DrySpell.merge, DrySpell.finish, "days int, first_day date, last_day date")
+
+
 _VALID_CTE = """
 v AS (
   SELECT station_id, measure, value,
@@ -157,3 +207,12 @@ SELECT station_id, CAST(SUM(value) AS BIGINT) AS total_prcp,
        COUNT(DISTINCT CASE WHEN value > 0 THEN d END) AS wet_days
 FROM v WHERE d IS NOT NULL AND measure = 'PRCP' GROUP BY 1
 """
+
+STATION_DRY_SPELLS_SQL = f"""
+WITH {_VALID_CTE},
+days AS (SELECT station_id, d FROM v WHERE d IS NOT NULL AND measure = 'PRCP' GROUP BY 1, 2 HAVING MAX(value) <= 0),
+runs AS (SELECT station_id, d, d - CAST(ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY d) AS INTEGER) AS run FROM days),
+spells AS (SELECT station_id, COUNT(*) AS n, MIN(d) AS first_day, MAX(d) AS last_day FROM runs GROUP BY station_id, run),
+best AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY n DESC, first_day) AS place FROM spells)
+SELECT station_id, CAST(n AS INTEGER) AS days, first_day, last_day FROM best WHERE place = 1
+"""
