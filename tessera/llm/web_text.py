@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -22,10 +23,12 @@ CLEARLY_MORE = 1.5
 BROADCAST_HOSTS = 200_000
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)",
-    re.DOTALL | re.IGNORECASE,
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)", re.DOTALL
 )
+#: Elements whose content is never text of the page, and where each ends.
+_HIDDEN_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in "iframe noscript script style svg template textarea title".split()}
+#: Of these, the ones that go on to the end of the page if nothing closes them.
+_RAW = frozenset("script style".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 _CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -40,7 +43,14 @@ _REPEATS = frozenset("dd dt li option td th tr".split())
 _SITE_PARTS = frozenset("footer menu nav".split())
 #: Elements that hold a whole article or page.
 _BOUNDS = frozenset("article body html main".split())
-_CLUTTER = frozenset("aside button dialog footer form head header menu nav select".split())
+#: Clutter by tag, and the share of the page's running text from which an element is taken for the page itself,
+#: if it isn't closed or holds a title or article.
+#: Many older sites put a whole page into a form, and an element that isn't closed holds all that follows.
+_CLUTTER = dict.fromkeys("aside dialog footer head header menu nav select".split(), 0.9) | {"button": 0.5, "form": 0.5}
+_ARTICLE_SIGNS = frozenset("article h1 main".split())
+#: A button with more text than this wasn't closed.
+LONGEST_CAPTION = 100
+_LISTS = ("dl", "ol", "table", "ul")
 _SITE_PART_NAMES = "footer|menu|nav|navbar|navigation|sidebar"
 _COMMENT_NAMES = "comments?|replies"
 _CLUTTER_NAMES = (
@@ -73,16 +83,45 @@ class Block(NamedTuple):
 
 @dataclass
 class Page:
-    """Text blocks in page order; containers by tag, path and parent."""
+    """Text blocks in page order; containers by tag, number of their path, and parent.
+
+    A path is the labels of the containers around and its own.  Equal paths have the same
+    number, found under that of the path around and the label.
+    """
 
     tags: list[str] = field(default_factory=lambda: [""])
-    paths: list[str] = field(default_factory=lambda: [""])
+    labels: list[str] = field(default_factory=lambda: [""])
     parents: list[int] = field(default_factory=lambda: [-1])
+    paths: list[int] = field(default_factory=lambda: [0])
+    numbers: dict[tuple[int, str], int] = field(default_factory=dict)
     blocks: list[Block] = field(default_factory=list)
 
+    def open_container(self, tag: str, label: str, parent: int) -> int:
+        self.tags.append(tag)
+        self.labels.append(label)
+        self.parents.append(parent)
+        self.paths.append(self.numbers.setdefault((self.paths[parent], label), len(self.numbers) + 1))
+        return len(self.tags) - 1
+
+    def path(self, container: int) -> str:
+        """A container's path in writing, such as ``>body>div.post``."""
+        labels = []
+        while container >= 0:
+            labels.append(self.labels[container])
+            container = self.parents[container]
+        return ">".join(reversed(labels))
+
+    def at_path(self, path: str) -> set[int]:
+        number: int | None = 0
+        for label in path.split(">")[1:]:
+            number = self.numbers.get((number, label))
+            if number is None:
+                return set()
+        return {i for i, own in enumerate(self.paths) if own == number}
+
     def best_container(self) -> int:
         """Each block counts for its container, and half as much for each next one around it."""
-        scores = [0.0] * len(self.paths)
+        scores = [0.0] * len(self.tags)
         for own, text, *_ in self.blocks:
             share = float(len(text))
             while own >= 0 and share >= 1:
@@ -91,7 +130,7 @@ class Page:
         return max(range(len(scores)), key=scores.__getitem__)
 
     def _inside(self, wanted: set[int]) -> list[bool]:
-        inside = [False] * len(self.paths)
+        inside = [False] * len(self.tags)
         for i, parent in enumerate(self.parents):
             inside[i] = i in wanted or parent >= 0 and inside[parent]
         return inside
@@ -139,7 +178,7 @@ class Page:
         """
         chosen, text = None, ""
         for path in ranked:
-            wanted = {i for i, p in enumerate(self.paths) if p == path}
+            wanted = self.at_path(path)
             if wanted and not (text and chosen.startswith(f"{path}>")):
                 found = self.article_text(wanted)
                 if len(found) > len(text):
@@ -155,19 +194,40 @@ def _label(tag: str, attributes: str) -> str:
     return ".".join([tag, *filter(None, classes)])
 
 
-def _kept(marks: list[tuple[int, bool]], sizes: list[int]) -> list[bool]:
-    """Which elements named like clutter (number of the one around, comments or not) hold the page's text after all.
+@dataclass
+class Mark:
+    """An element that looks like clutter: number of the one around, and why."""
+
+    outer: int
+    tag: str  # empty if it is clutter by its name
+    comments: bool = False
+    article: bool = False  # isn't closed, or holds a title, ``article`` or ``main``
+
 
-    They hold more than half of the running text.  Comments often do beside a short
-    article, so they count only if there is nothing else.
+def _kept(marks: list[Mark], sizes: list[int]) -> list[bool]:
+    """Which elements that look like clutter hold the page's text after all.
+
+    Those named like clutter hold more than half of the running text outside of clutter by
+    tag.  Comments often do beside a short article, so they count only if there is
+    nothing else.
     """
-    within = list(sizes)
-    for i in range(len(marks) - 1, 0, -1):
-        within[marks[i][0]] += within[i]
-    kept = [True] * len(marks)
-    for i in range(1, len(marks)):
-        outer, comments = marks[i]
-        kept[i] = kept[outer] and (within[i] == within[0] if comments else 2 * within[i] > within[0])
+
+    def within(own: list[int]) -> list[int]:
+        total = list(own)
+        for i in range(len(marks) - 1, 0, -1):
+            total[marks[i].outer] += total[i]
+        return total
+
+    for mark in reversed(marks):
+        marks[mark.outer].article |= mark.article
+    kept, held = [True] * len(marks), within(sizes)
+    for i, mark in enumerate(marks[1:], 1):
+        own = mark.tag and (mark.article or mark.tag == "form") and held[i] > _CLUTTER[mark.tag] * held[0]
+        kept[i] = bool(kept[mark.outer] and (not mark.tag or own or mark.tag == "button" and held[i] > LONGEST_CAPTION))
+    held = within([size if keep else 0 for size, keep in zip(sizes, kept, strict=True)])
+    for i, mark in enumerate(marks[1:], 1):
+        named = mark.tag or (held[i] == held[0] if mark.comments else 2 * held[i] > held[0])
+        kept[i] = bool(kept[i] and kept[mark.outer] and named)
     return kept
 
 
@@ -175,15 +235,18 @@ def parse(html: str) -> Page:
     """Blocks outside menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
     Elements are told by tag or by name; ``article`` and ``main`` are never clutter by
-    name, nor is what holds most of the page's running text.
+    name, nor is what holds most of the page's running text.  Time and memory are in
+    proportion to the page, however deep its elements are nested.
     """
     page = Page()
     words: list[tuple[int, bool, str]] = []  # mark, in a link, text
     found: list[tuple[int, int, bool, list[tuple[int, bool, str]]]] = []  # container, stretch, heading, words
-    marks, sizes = [(0, False)], [0]  # elements named like clutter, and the running text directly in each
+    marks, sizes = [Mark(0, "")], [0]  # elements like clutter, and the running text directly in each
     stretch = 0
-    stack: list[tuple[str, int, bool, str, int]] = [("", 0, False, "", 0)]  # tag, container, clutter, "a" in a link or "h" in a heading, mark
-    at = 0
+    stack: list[tuple[str, int, bool, str, int]] = [("", 0, False, "", 0)]  # tag, container, in clutter but a form, "a" in a link or "h" in a heading, mark
+    places: dict[str, list[int]] = defaultdict(list)  # where each tag is open in the stack
+    open_marks: set[int] = set()  # elements that are clutter by tag and that no tag of theirs has closed
+    unclosed: set[str] = set()  # hidden elements that nothing closes from here on
 
     def add(text: str) -> None:
         _, _, _, kind, mark = stack[-1]
@@ -198,51 +261,75 @@ def parse(html: str) -> Page:
             words = []
 
     def close(tag: str) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] == tag:
-                del stack[depth:]
-                return
+        if places[tag]:
+            for name, *_ in stack[(depth := places[tag][-1]) :]:
+                places[name].pop()
+            del stack[depth:]
 
-    for m in _MARKUP.finditer(html):
-        if m.start() > at and not stack[-1][2]:
+    def last(tag: str) -> int:
+        return places[tag][-1] if places[tag] else 0
+
+    at = 0
+    while m := _MARKUP.search(html, at):
+        if m.start() > at:
             add(unescape(html[at : m.start()]))
         at = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m[2] or "").lower()
+        if tag in _HIDDEN_ENDS and not m[1] and tag not in unclosed:
+            if tag == "svg" and m[3].endswith("/"):
+                continue
+            end = _HIDDEN_ENDS[tag].search(html, at)
+            if end:
+                at = end.end()
+                continue
+            if tag in _RAW:
+                at = len(html)
+                break
+            unclosed.add(tag)
         if tag in _BLOCKS:
             end_block()
         elif tag == "br":
             add(" ")
-        if not tag or tag in _EMPTY:
+        if not tag or tag in _EMPTY or tag in _HIDDEN_ENDS:
             continue
-        if m[2]:
+        if m[1]:
+            if tag in _CLUTTER and places[tag]:
+                open_marks.discard(stack[last(tag)][4])
             close(tag)
             continue
         if tag in _BLOCKS:
-            open_tags = [s[0] for s in stack]
-            if "p" in open_tags:
+            if places["p"]:
                 close("p")
-            elif tag in _REPEATS and tag in open_tags and not {"ul", "ol", "table", "dl"} & set(open_tags[len(open_tags) - open_tags[::-1].index(tag) :]):
+            elif tag in _REPEATS and places[tag] and last(tag) > max(map(last, _LISTS)):
                 close(tag)
+        if tag == "body":
+            close("head")
+        elif tag == "button":
+            close(tag)
         _, container, clutter, kind, mark = stack[-1]
-        named = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] and tag not in _BOUNDS else ""
-        if not clutter and not mark and (tag in _SITE_PARTS or tag in _BLOCKS and named and _SITE_PART_NAME.search(named)):
+        named = " ".join(a or b or c for a, b, c in _NAMES.findall(m[3])) if m[3] and tag not in _BOUNDS else ""
+        if not clutter and (tag in _SITE_PARTS or tag in _BLOCKS and named and _SITE_PART_NAME.search(named)):
             stretch += 1
-        clutter = clutter or tag in _CLUTTER
-        if named and not clutter and _CLUTTER_NAME.search(named):
-            marks.append((mark, bool(_COMMENT_NAME.search(named))))
+        by_name = named and tag not in _CLUTTER and _CLUTTER_NAME.search(named)
+        if tag in _CLUTTER or by_name:
+            marks.append(Mark(mark, "" if by_name else tag, bool(by_name and _COMMENT_NAME.search(named))))
             sizes.append(0)
             mark = len(marks) - 1
-        if tag in _CONTAINERS and not clutter:
-            page.paths.append(f"{page.paths[container]}>{_label(tag, m[4])}")
-            page.parents.append(container)
-            page.tags.append(tag)
-            container = len(page.paths) - 1
+            clutter = clutter or tag != "form"
+            if not by_name:
+                open_marks.add(mark)
+        elif tag in _ARTICLE_SIGNS:
+            marks[mark].article = True
+        if tag in _CONTAINERS:
+            container = page.open_container(tag, _label(tag, m[3]), container)
         if kind != "h":
             kind = "h" if tag in ("h1", "h2") else "a" if tag == "a" else "" if tag in _BLOCKS else kind
+        places[tag].append(len(stack))
         stack.append((tag, container, clutter, kind, mark))
-    if not stack[-1][2]:
-        add(unescape(html[at:]))
+    add(unescape(html[at:]))
     end_block()
+    for mark in open_marks:
+        marks[mark].article = True
     kept = _kept(marks, sizes)
     for container, before, heading, parts in found:
         text = " ".join("".join(t for mark, _, t in parts if kept[mark]).split())
@@ -263,7 +350,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [parse(h or "") for h in batch.column("html").to_pylist()]
-            paths = [p.paths[p.best_container()] if p.blocks else None for p in found]
+            paths = [p.path(p.best_container()) if p.blocks else None for p in found]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
 
     votes = map_batches(pages.select(host_of(F.col("url")).alias("host"), "html"), vote, "host string, path string")
@@ -281,7 +368,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     If its own best container holds clearly more, it uses that.  The text is that of the
     whole article around the container.  Character references are decoded, white space in a block becomes one
     space, and blocks are joined by line ends.  NULL, empty and textless pages give an
-    empty string; pages without a URL vote together.
+    empty string; pages without a URL vote together.  A ``text`` column of the input is replaced,
+    and its columns ``host`` and ``paths`` are left out.
     """
     paths = host_paths(pages)
     kept = [c for c in pages.columns if c.lower() not in ("text", "host", "paths")]

@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -192,7 +194,7 @@ def test_page_text_holds_the_whole_article(page):
     html = f"<body>{page.replace('{}', inner).replace('{1}', lead).replace('{2}', body)}"
     found = web_text.parse(html)
     want = "\n".join([head, lead.strip(), body.strip()])
-    assert found.main_text([]) == found.main_text([found.paths[found.best_container()]]) == want
+    assert found.main_text([]) == found.main_text([found.path(found.best_container())]) == want
 
 
 @pytest.mark.parametrize("opening", [
@@ -206,6 +208,37 @@ def test_page_text_keeps_an_article_with_a_name_like_clutter(opening):
     assert web_text.parse(f"<body><p>Short.<span class=share>Tell</span> End<div class=comments>{text}</div>").main_text([]) == "Short. End"
 
 
+@pytest.mark.parametrize("page", [
+    "<body><form action=x><nav>Home</nav><h1>Head</h1><p>{0}<p>{1}<input><footer>me</footer></form>",
+    "<h1>Head<svg class=a/></h1><p>{0}</p><p>{1}</p><svg><text>Icon</text></svg>",
+    "<title-card><h1>Head</h1></title-card><p>{0}<p>{1}",
+    "<h1>Head</h1><button>{0}<p>{1}",
+    "<h1>Head</h1><p>{0}</p><button><p>{1}</p><button>Send</button>",
+    "<head><title>T</title><body><h1>Head</h1><p>{0}<p>{1}",
+    "<h1>Head</h1><svg><p>{0}<svg><p>{1}",
+    "<nav><h1>Head</h1><p>{0}<p>{1}",
+])
+def test_page_text_survives_odd_markup(page):
+    text = "A long report. " * 12
+    assert web_text.parse(page.format(text, text)).main_text([]) == f"Head\n{text.strip()}\n{text.strip()}"
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<div class=a{}>", "<b>", "<p>", "<td>", "<svg>", "<form>", "<button>", "<div class=related>"])
+def test_page_text_takes_time_in_proportion(opening):
+    count = 20_000
+    html = "".join(opening.format("b" * (i % 3)) for i in range(count)) + "Deep text"
+    began = time.process_time()
+    tracemalloc.start()
+    assert web_text.parse(html).main_text([]) == "Deep text"
+    assert tracemalloc.get_traced_memory()[1] < 500 * count + 100 * len(html)
+    tracemalloc.stop()
+    assert time.process_time() - began < 5  # with memory traced; under one second without
+
+
+def test_page_text_of_no_pages(spark):
+    assert web_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_archive_gives_every_record_back(spark, tmp_path):
     long = "é" * 600
     pages = spark.createDataFrame([(1, "u", long), (2, "u", long), (3, None, "x"), (4, "u", "x"), (5, "u", None)], "page_id long, url string, html string")
