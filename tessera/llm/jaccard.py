@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.llm import scanning
 from tessera.llm.schemas import map_batches
 from tessera.llm.shingles import shingle_sets
+from tessera.llm.sketching import connected, edges_within
 from tessera.operators.graph import component_labels
 from tessera.runtime import checkpoint_root, new_run_dir
 
@@ -28,8 +29,10 @@ COMMON_ONE_IN = 5_000
 #: Shingles that a task gathers before it counts them.
 COUNTED_AT_ONCE = 3_000_000
 LEAST_COMMON = 50
-#: Lists up to this length give pairs of texts; longer ones are kept together as they are.
+#: Lists up to this length give pairs of texts; in longer ones, profiles are compared first.
 PAIRED_LIST = 200
+#: Profiles of a long list that a task compares at once; twice as many if the list is longer.
+PROFILES_AT_ONCE = 20_000
 #: Shingles of the texts that one task compares with each other.
 BLOCK_SHINGLES = 400_000
 #: Rows of (document, group) that are sent to every executor at once (about 40 bytes each).
@@ -69,6 +72,41 @@ def may_match(n: int, a: bytes, m: int, b: bytes, percent: int) -> bool:
     return int(np.abs(x - y).sum()) * (100 + percent) <= (n + m) * (100 - percent)
 
 
+class Profiles:
+    """Tells which sets of a group may be similar to one of them, as :func:`may_match` does, for many at once."""
+
+    def __init__(self, sizes: np.ndarray, profiles: list[bytes], percent: int) -> None:
+        self._size, self._percent = sizes, percent
+        cells = [np.frombuffer(p, dtype=np.uint8) for p in profiles]
+        self._cells = np.array(list(map(len, cells)))
+        self._full = np.array([c.max() == 255 for c in cells])
+        self._place = np.zeros(len(cells), dtype=np.int64)
+        self._at: dict[tuple[int, int], np.ndarray] = {}  # by own number of cells, and by that after adding up neighbours
+        for n in np.unique(self._cells).tolist():
+            own = np.flatnonzero(self._cells == n)
+            self._place[own] = np.arange(len(own))
+            self._at[n, n] = np.stack([cells[i] for i in own]).astype(np.int32)
+
+    def _summed(self, own: int, cells: int) -> np.ndarray:
+        if (own, cells) not in self._at:
+            self._at[own, cells] = self._at[own, own].reshape(-1, cells, own // cells).sum(axis=2, dtype=np.int32)
+        return self._at[own, cells]
+
+    def near(self, i: int, rest: np.ndarray) -> np.ndarray:
+        n, own = self._size[i], int(self._cells[i])
+        size = self._size[rest]
+        maybe = (size * 100 >= n * self._percent) & (n * 100 >= size * self._percent)
+        for other in np.unique(self._cells[rest[maybe]]).tolist():
+            cells = min(own, other)
+            these = np.flatnonzero(maybe & (self._cells[rest] == other))
+            apart = np.abs(self._summed(other, cells)[self._place[rest[these]]] - self._summed(own, cells)[self._place[i]]).sum(axis=1)
+            ruled_out = apart * (100 + self._percent) > (n + size[these]) * (100 - self._percent)
+            if own != other:  # a count cut off at 255 can't be added up
+                ruled_out &= ~(self._full[i] | self._full[rest[these]])
+            maybe[these[ruled_out]] = False
+        return maybe
+
+
 def _list_keys(shingles: np.ndarray, common: np.ndarray, percent: int, pairs_up_to: int) -> np.ndarray:
     """The lists that a set enters: pairs of its first shingles if it is small, else single ones."""
     n = len(shingles)
@@ -157,7 +195,7 @@ def _describe(docs: DataFrame, common: np.ndarray, percent: int, pairs_up_to: in
 
 
 def _meetings(rows: DataFrame, percent: int) -> DataFrame:
-    """``(a, b, sure)``: sets that share a list.  From long lists, whole chains that aren't to be filtered."""
+    """``(a, b, long)``: pairs of sets that share a list; for a long list, the list and each of its sets."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.zeros((3, 0), dtype=np.int64)  # the last list may go on in the next batch
@@ -173,7 +211,7 @@ def _meetings(rows: DataFrame, percent: int) -> DataFrame:
         yield _pairs_of(rest, percent)
 
     entries = rows.select(F.explode("lists").alias("list"), "key", "n").repartition("list").sortWithinPartitions("list", "n", "key")
-    return map_batches(entries, pair, "a long, b long, sure boolean").distinct()
+    return map_batches(entries, pair, "a long, b long, long boolean").distinct()
 
 
 def _fresh(entries: np.ndarray) -> np.ndarray:
@@ -188,32 +226,44 @@ def _pairs_of(entries: np.ndarray, percent: int) -> pa.RecordBatch:
     begin = np.flatnonzero(np.concatenate(([True], entries[0, 1:] != entries[0, :-1]))) if entries.shape[1] else np.zeros(0, dtype=np.int64)
     length = np.diff(np.append(begin, entries.shape[1]))
     own = np.repeat(length, length)
-    keys, sizes = entries[1, own > 1], entries[2, own > 1]
-    place = (np.arange(entries.shape[1]) - np.repeat(begin, length))[own > 1]
-    own = own[own > 1]
+    kept = own > 1
+    keys, sizes = entries[1, kept], entries[2, kept]
+    place = (np.arange(entries.shape[1]) - np.repeat(begin, length))[kept]
+    own = own[kept]
     first, second = [], []
     for gap in range(1, min(int(own.max(initial=0)), PAIRED_LIST)):
         a = np.flatnonzero((place + gap < own) & (own <= PAIRED_LIST))
         a = a[sizes[a] * 100 >= sizes[a + gap] * percent]
         first.append(keys[a])
         second.append(keys[a + gap])
-    chain = np.flatnonzero((place + 1 < own) & (own > PAIRED_LIST))
-    a, b = np.concatenate([*first, keys[chain]]), np.concatenate([*second, keys[chain + 1]])
-    sure = np.arange(len(a)) >= len(a) - len(chain)
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(sure)], ["a", "b", "sure"])
+    member = np.flatnonzero(own > PAIRED_LIST)
+    a, b = np.concatenate([np.zeros(0, dtype=np.int64), *first]), np.concatenate([np.zeros(0, dtype=np.int64), *second])
+    long = np.arange(len(a) + len(member)) >= len(a)
+    lists = entries[0][kept][member]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate((np.minimum(a, b), lists))), pa.array(np.concatenate((np.maximum(a, b), keys[member]))), pa.array(long)], ["a", "b", "long"])
 
 
 def _filtered(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges ``(src, dst)`` between sets that their profiles allow to be similar."""
+    """Edges ``(src, dst)`` between sets that their profiles allow to be similar; those of long lists connect such sets."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sure, n, a, m, b = (batch.column(c).to_pylist() for c in ("sure", "n_a", "profile_a", "n_b", "profile_b"))
-            kept = [s or may_match(*x, percent) for s, *x in zip(sure, n, a, m, b, strict=True)]
+            n, a, m, b = (batch.column(c).to_pylist() for c in ("n_a", "profile_a", "n_b", "profile_b"))
+            kept = [may_match(*x, percent) for x in zip(n, a, m, b, strict=True)]
             yield batch.select(["a", "b"]).rename_columns(["src", "dst"]).filter(pa.array(kept, pa.bool_()))
 
+    def compare(table: pa.Table) -> np.ndarray:
+        profiles = Profiles(table.column("n").to_numpy(), table.column("profile").to_pylist(), percent)
+        return connected(table.num_rows, profiles.near)
+
     sides = [sets.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("profile").alias(f"profile_{x}")) for x in "ab"]
-    return map_batches(meetings.join(sides[0], "a").join(sides[1], "b"), keep, "src long, dst long")
+    pairs = map_batches(meetings.filter(~F.col("long")).join(sides[0], "a").join(sides[1], "b"), keep, "src long, dst long")
+    members = meetings.filter("long").select(F.col("a").alias("list"), F.col("b").alias("key"))
+    # Lists of the same sets are compared once.
+    lists = members.groupBy("list").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("key")).alias("code"))
+    groups = members.join(lists, "list").select(F.xxhash64("code", "members").alias("meeting"), "members", "key").distinct()
+    return pairs.unionByName(edges_within(groups.join(sets.select("key", "n", "profile"), "key"), "members", PROFILES_AT_ONCE, "meeting", compare))
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -297,7 +347,7 @@ def similar_groups(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     _describe(docs, common, percent, pairs_up_to).write.parquet(path)
     rows = spark.read.parquet(path)
     sets = rows.filter(F.col("n") > 0).groupBy("key", "n").agg(F.min("doc_id").alias("doc_id"), F.max("profile").alias("profile"))
-    edges = _filtered(_meetings(rows, percent), sets, percent)
+    edges = _filtered(_meetings(rows, percent).checkpoint(), sets, percent)
     blobs = component_labels(edges)
     members = sets.select("doc_id", "key", "n").join(blobs.select(F.col("node").alias("key"), F.col("label").alias("blob")), "key").checkpoint()
     linked = component_labels(_links(docs, members, percent)).select(F.col("node").alias("key"), "label")

@@ -19,6 +19,8 @@ BITS = 15
 LENGTHS = (1, 2, 3)
 #: Texts of each language that one model is fitted on at most, drawn by a hash of their id.
 MAX_ROWS_PER_LANGUAGE = 1_500
+#: And of all languages together: with many languages, each has an equal share.
+MAX_ROWS = 12_000
 RANKED_PARTS = 64
 UNDETERMINED = "und"
 _LOG = np.log1p(np.arange(1 << 12)).astype(np.float32)
@@ -127,7 +129,8 @@ def fit_language_model(labelled: DataFrame, *, max_rows: int = MAX_ROWS_PER_LANG
     """Fit on ``labelled`` (``doc_id``, ``text``, ``lang``); rows without a language or text are left out.
 
     Document frequencies come from all rows.  The weights come from at most ``max_rows``
-    rows of each language, those with the smallest hash of their id, in one task.
+    rows of each language and about ``MAX_ROWS`` in all, those with the smallest hash of
+    their id, in one task.  Every language has at least one row.
     Returns None if no row is left.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & (F.length("text") > 0))
@@ -135,6 +138,8 @@ def fit_language_model(labelled: DataFrame, *, max_rows: int = MAX_ROWS_PER_LANG
     if not rows:
         return None
     idf = (np.log((rows + 1) / (found + 1)) + 1.0).astype(np.float32)
+    languages = labelled.select("lang").filter(F.col("lang").isNotNull()).distinct().count()
+    max_rows = min(max_rows, max(1, MAX_ROWS // languages))
     # Ranked in parts first, so that no task holds all rows of a frequent language.
     ids = usable.select("lang", F.xxhash64("doc_id").alias("_order")).withColumn("_part", F.pmod("_order", F.lit(RANKED_PARTS)))
     for group in (["lang", "_part"], ["lang"]):

@@ -160,7 +160,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[
         yield pa.Table.from_batches(rest)
 
 
-def _edges_within(rows: DataFrame, total: str, limit: int, group: str, label: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+def edges_within(rows: DataFrame, total: str, limit: int, group: str, label: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """Edges ``(src, dst)`` between the ``key`` of rows that ``label`` connects within each group.
 
     A group whose ``total`` is over ``limit`` is dealt into blocks, and every two blocks are
@@ -235,7 +235,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
         cells = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(table.num_rows, -1)
         return connected(len(cells), lambda i, rest: (cells[rest] == cells[i]).sum(axis=1) >= least)
 
-    return _edges_within(groups.join(sets.select("key", "sketch"), "key"), "members", SKETCHES_AT_ONCE, "meeting", alike)
+    return edges_within(groups.join(sets.select("key", "sketch"), "key"), "members", SKETCHES_AT_ONCE, "meeting", alike)
 
 
 def _links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -260,7 +260,7 @@ def _links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
         full = [np.frombuffer(s, dtype=np.uint64) for s in table.column("items").to_pylist()]
         return connected(len(full), Overlaps(full, percent).near)
 
-    return _edges_within(sets, "shingles", SHINGLES_AT_ONCE, "group", similar)
+    return edges_within(sets, "shingles", SHINGLES_AT_ONCE, "group", similar)
 
 
 def near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:

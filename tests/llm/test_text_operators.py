@@ -108,11 +108,43 @@ def test_similar_groups_equal_all_pairs(docs, texts):
     assert jaccard.similar_groups(docs.limit(0)).count() == 0
 
 
-def test_long_lists_stay_connected(monkeypatch):
+def test_long_lists_give_their_members(monkeypatch):
     monkeypatch.setattr(jaccard, "PAIRED_LIST", 3)
     entries = np.array([[1] * 5 + [2] * 2 + [3], [9, 8, 7, 6, 5, 4, 3, 2], [10] * 8])
     pairs = {tuple(r.values()) for r in jaccard._pairs_of(entries, 80).to_pylist()}
-    assert pairs == {(8, 9, True), (7, 8, True), (6, 7, True), (5, 6, True), (3, 4, False)}
+    assert pairs == {*((1, k, True) for k in (9, 8, 7, 6, 5)), (3, 4, False)}
+
+
+def test_similar_groups_with_long_lists(docs, texts, monkeypatch):
+    want = sorted(map(tuple, jaccard.similar_groups(docs).collect()))
+    monkeypatch.setattr(jaccard, "PAIRED_LIST", 2)
+    monkeypatch.setattr(jaccard, "PROFILES_AT_ONCE", 3)
+    assert sorted(map(tuple, jaccard.similar_groups(docs).collect())) == want
+
+
+def test_profiles_for_many_sets_at_once_equal_those_for_two():
+    rng = np.random.default_rng(5)
+    base = np.unique(rng.integers(0, 2**64, 5000, dtype=np.uint64))
+    sets = [np.unique(np.concatenate((base[:n], rng.integers(0, 2**64, n // k, dtype=np.uint64)))) for n in (40, 250, 260, 500, 4000) for k in (3, 9, 30)]
+    sets.append(np.arange(1, 400, dtype=np.uint64))  # all in one cell
+    sizes, profiles = np.array(list(map(len, sets))), list(map(jaccard.profile, sets))
+    found = jaccard.Profiles(sizes, profiles, 80)
+    for i, (n, p) in enumerate(zip(sizes, profiles, strict=True)):
+        fits = [min(n, m) * 100 >= max(n, m) * 80 and jaccard.may_match(n, p, m, q, 80) for m, q in zip(sizes, profiles, strict=True)]
+        assert found.near(i, np.arange(len(sets))).tolist() == fits
+
+
+def test_unlike_texts_with_stock_phrases_are_not_compared(spark, monkeypatch):
+    """Phrases that many texts share are in long lists when only very common ones are left out."""
+    monkeypatch.setattr(jaccard, "LEAST_COMMON", 3000)
+    rng = random.Random(7)
+    phrases = [" ".join(f"s{i}w{k}" for k in range(9)) for i in range(100)]
+    rows = [(i, " ".join([*(f"own{rng.randrange(10**6)}" for _ in range(150)), *rng.sample(phrases, 15)])) for i in range(1600)]
+    compared = []
+    links = jaccard._links
+    monkeypatch.setattr(jaccard, "_links", lambda docs, members, percent: compared.append(members.count()) or links(docs, members, percent))
+    found = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert compared == [0] and all(r["doc_id"] == r["component_id"] for r in found)
 
 
 def test_passages_equal_plain_search(spark, docs, texts):
