@@ -16,13 +16,21 @@ from tessera.runtime import checkpoint_root
 COPIES_AT_ONCE = 100_000
 
 
-def _drawn(df: DataFrame, seed: int) -> DataFrame:
+#: Where a row of a table read from Parquet files lies; tells all rows apart.
+FILE_POSITION = ("_metadata.file_name", "_metadata.row_index")
+
+
+def _drawn(df: DataFrame, seed: int, by: Sequence[str]) -> DataFrame:
     """``df`` with a number ``_tessera_r`` in [0, 1) that depends on the seed and the row alone.
 
+    With columns ``by`` that tell all rows apart, it is a hash of them, and no row moves.
+    Otherwise the row itself is hashed.
     Equal rows are counted and numbered, so that each gets a number of its own; the
     copies of a very frequent row are numbered by many tasks.  How the input is split
     into tasks makes no difference.
     """
+    if by:
+        return df.select(*df.columns, (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 11) * 2.0**-53).alias("_tessera_r"))
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_tessera_n"))
     first, n, step = F.col("_tessera_first"), F.col("_tessera_n"), F.lit(COPIES_AT_ONCE).cast("long")
     few = copies.filter(n <= step).withColumn("_tessera_first", F.lit(1).cast("long"))
@@ -46,13 +54,14 @@ def _poisson_bounds(mean: float) -> list[float]:
         k += 1
 
 
-def sample(df: DataFrame, fraction: float, seed: int, *, replace: bool = False) -> DataFrame:
+def sample(df: DataFrame, fraction: float, seed: int, *, replace: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Each row kept independently with probability ``fraction``; the same seed gives the same rows.
 
     With ``replace``, each row comes a Poisson-distributed number of times, ``fraction``
-    on average, which may exceed 1.
+    on average, which may exceed 1.  Columns ``by`` that tell all rows apart, such as
+    ``FILE_POSITION``, save a shuffle of the whole table.
     """
-    drawn = _drawn(df, seed)
+    drawn = _drawn(df, seed, by)
     if not replace or fraction <= 0:
         return drawn.filter(F.col("_tessera_r") < fraction).drop("_tessera_r")
     bounds = F.array(*map(F.lit, _poisson_bounds(fraction)))
@@ -60,16 +69,17 @@ def sample(df: DataFrame, fraction: float, seed: int, *, replace: bool = False)
     return drawn.withColumn("_tessera_r", F.explode(F.array_repeat(F.lit(0), times))).drop("_tessera_r")
 
 
-def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
+def sample_n(df: DataFrame, n: int, seed: int, *, by: Sequence[str] = ()) -> DataFrame:
     """Exactly ``min(n, rows)`` rows uniformly without replacement; the same seed gives the same rows.
 
     The rows with the ``n`` smallest draws win.  They are numbered in the order of their
     draws, over many tasks; draws too large to be among them are left out before.
+    For ``by`` see :func:`sample`.
     """
     total = df.count()
     if n <= 0 or total == 0:
         return df.limit(0)
-    drawn, order = _drawn(df, seed), ["_tessera_r", *df.columns]
+    drawn, order = _drawn(df, seed, by), ["_tessera_r", *df.columns]
     likely = drawn.filter(F.col("_tessera_r") < (n + 8 * n**0.5 + 30) / total)
     indexed, found = with_index_and_count(likely, order, "_tessera_i")
     if found < min(n, total):

@@ -31,8 +31,7 @@ def export_word_counts(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write ASCII word counts as a SequenceFile of (word, n) and return the pairs read back."""
     counts = text.word_counts(lines, unicode=False, ordered=False)
     writers.write_key_values(counts, out_dir, "word", "n")
-    back = writers.read_key_values(lines.sparkSession, out_dir, "word", "n")
-    return back.select(F.col("word").cast("string"), F.col("n").cast("long"))
+    return writers.read_key_values(lines.sparkSession, out_dir, "word string, n long")
 
 
 def word_counts_key_value_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

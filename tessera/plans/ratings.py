@@ -101,12 +101,12 @@ def user_rating_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return sampling.sample(tables.ratings(spark, data_dir), fraction, seed)
+    return sampling.sample(tables.ratings(spark, data_dir), fraction, seed, by=sampling.FILE_POSITION)
 
 
 def ratings_sample_n(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 7) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn uniformly without replacement."""
-    return sampling.sample_n(tables.ratings(spark, data_dir), n, seed)
+    return sampling.sample_n(tables.ratings(spark, data_dir), n, seed, by=sampling.FILE_POSITION)
 
 
 @dataclass

@@ -60,18 +60,24 @@ def write_by_validity(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFram
 
 
 def write_key_values(df: DataFrame, path: str, key: str, value: str) -> None:
-    """Hadoop SequenceFile of (key, value) pairs.
+    """Hadoop SequenceFile of (key, value) pairs, in the natural Hadoop types of text and 64-bit numbers.
 
     DataFrames have no SequenceFile writer, so the pairs go through the RDD
     API; the conversion is per partition and never passes through the driver.
+    An empty table gives a folder of empty files.
     """
-    df.select(key, value).rdd.map(tuple).saveAsSequenceFile(path)
+    pairs = df.select(key, value).rdd.map(tuple)
+    if pairs.isEmpty():
+        df.sparkSession.createDataFrame([], "value string").coalesce(1).write.text(path)
+    else:
+        pairs.saveAsSequenceFile(path)
 
 
-def read_key_values(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
-    """Read a SequenceFile written by :func:`write_key_values` back as two columns."""
-    pairs = spark.sparkContext.sequenceFile(path)
-    return spark.createDataFrame(pairs.map(lambda kv: Row(**{key: kv[0], value: kv[1]})))
+def read_key_values(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a SequenceFile written by :func:`write_key_values` back as the two columns of ``schema``."""
+    if spark.read.format("binaryFile").load(path).select("length").filter("length > 0").isEmpty():
+        return spark.createDataFrame([], schema)
+    return spark.createDataFrame(spark.sparkContext.sequenceFile(path), schema)
 
 
 def write_with(df: DataFrame, fn: Callable[[Iterable[Row]], None]) -> None:

@@ -50,8 +50,11 @@ def test_key_values_round_trip(spark, tmp_path):
     df = spark.createDataFrame([("a", 2), ("b", 1)], "word string, n long")
     out = str(tmp_path / "kv")
     writers.write_key_values(df, out, "word", "n")
-    back = writers.read_key_values(spark, out, "word", "n")
+    back = writers.read_key_values(spark, out, "word string, n long")
     assert sorted(tuple(r) for r in back.collect()) == [("a", 2), ("b", 1)]
+    writers.write_key_values(df.limit(0), f"{out}-empty", "word", "n")
+    empty = writers.read_key_values(spark, f"{out}-empty", "word string, n long")
+    assert empty.count() == 0 and empty.dtypes == df.dtypes
 
 
 def test_sorted_delimited_files(spark, tmp_path):

@@ -59,6 +59,18 @@ def test_samples(spark, sf0001):
     assert sampling.sample_n(r, n + 10, 5).count() == n
 
 
+def test_samples_by_file_position_move_no_rows(spark, sf0001):
+    r = tables.ratings(spark, sf0001)
+    n, by = r.count(), sampling.FILE_POSITION
+    kept = sampling.sample(r, 0.2, 3, by=by)
+    rows = sorted(map(tuple, kept.collect()), key=str)
+    assert rows == sorted(map(tuple, sampling.sample(r, 0.2, 3, by=by).collect()), key=str)
+    assert abs(len(rows) - 0.2 * n) <= 5 * (n * 0.2 * 0.8) ** 0.5 and kept.exceptAll(r).count() == 0
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    exact = sampling.sample_n(r, 40, 5, by=by)
+    assert exact.count() == 40 and exact.exceptAll(r).count() == 0 and sampling.sample_n(r, n + 1, 5, by=by).count() == n
+
+
 def test_key_split_is_disjoint(spark):
     df = spark.range(0, 1000)
     a, b = sampling.split(df, (0.7, 0.3), seed=1, key=F.col("id"))
