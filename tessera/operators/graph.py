@@ -208,3 +208,50 @@ def pagerank(edges: DataFrame, nodes: DataFrame, *, damping: float = 0.85, accur
         if moved <= accuracy / 3:
             return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
         ranks = ranks.select("node", (F.col("rank") * F.lit(count / (before - total + count))).alias("rank"))
+
+
+def clustering(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(node, partners, triangles, clustering)``: how closely the neighbours of each node are linked.
+
+    Edges count without direction, repeats and self-references.  ``clustering`` is the share
+    of a node's pairs of partners that are linked with each other, 0 without such a pair.
+
+    Every link is kept once, at its end with fewer partners.  At most ``sqrt(2 * links)``
+    links then stay at any node, however many a hub has, so these lists are safe to build
+    and to send along; a triangle is found exactly once, where the lists of two linked
+    nodes share a third.
+    """
+    checkpoint_root(edges.sparkSession)
+    apart = edges.filter(F.col("src") != F.col("dst"))
+    links = apart.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct(F.col("b").alias("node"), F.col("a").alias("other"))))
+    both = links.select(ends.alias("_e")).select("_e.*").checkpoint()
+    partners = both.groupBy("node").agg(F.count(F.lit(1)).alias("partners")).checkpoint()
+
+    # A place orders nodes by their number of partners, then by themselves.
+    place = partners.select("node", F.struct("partners", "node").alias("place"))
+    ranked = both.join(place, "node").select("other", F.col("place").alias("low")).join(
+        place.select(F.col("node").alias("other"), F.col("place").alias("high")), "other"
+    ).filter(F.col("low") < F.col("high"))
+    lists = ranked.groupBy(F.col("low.node").alias("node")).agg(F.array_sort(F.collect_list("high")).alias("_high"))
+    lists = lists.select("node", F.transform("_high", lambda p: p["node"]).alias("higher")).checkpoint()
+
+    # The third node of a triangle comes after the second one in the list of the first.
+    seconds = lists.select(F.col("node").alias("first"), "higher", F.posexplode("higher").alias("_at", "second")).select(
+        "first", "second", F.slice("higher", F.col("_at") + 2, F.size("higher")).alias("rest")
+    ).filter(F.size("rest") > 0)
+    shared = seconds.join(lists.select(F.col("node").alias("second"), "higher"), "second").select(
+        "first", "second", F.array_intersect("rest", "higher").alias("thirds")
+    ).filter(F.size("thirds") > 0)
+    one = F.lit(1).cast("long")
+    corners = F.concat(
+        F.array(F.struct(F.col("first").alias("node"), F.size("thirds").cast("long").alias("n")),
+                F.struct(F.col("second").alias("node"), F.size("thirds").cast("long").alias("n"))),
+        F.transform("thirds", lambda t: F.struct(t.alias("node"), one.alias("n"))),
+    )
+    triangles = shared.select(F.inline(corners)).groupBy("node").agg(F.sum("n").alias("triangles"))
+    counts = nodes.select("node").join(partners, "node", "left").join(triangles, "node", "left").select(
+        "node", F.coalesce("partners", F.lit(0)).cast("long").alias("partners"), F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles")
+    )
+    pairs = F.col("partners").cast("double") * (F.col("partners") - 1) / 2
+    return counts.withColumn("clustering", F.when(F.col("partners") > 1, F.col("triangles") / pairs).otherwise(0.0))

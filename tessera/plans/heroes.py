@@ -48,6 +48,12 @@ def hero_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank(hero_edges(spark, data_dir), nodes).select(F.col("node").alias("hero_id"), "rank")
 
 
+def hero_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the partners of every hero are linked with one another."""
+    nodes = graph.nodes_of(tables.hero_lines(spark, data_dir))
+    return graph.clustering(hero_edges(spark, data_dir), nodes).withColumnRenamed("node", "hero_id")
+
+
 def hero_names_and_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hero: names and distinct neighbours side by side, empty arrays where a side is missing."""
     rows = graph.adjacency_rows(tables.hero_lines(spark, data_dir))
@@ -128,3 +134,14 @@ reach(node, r) AS (
 )
 SELECT node AS hero_id, MIN(r) AS component_id FROM reach GROUP BY node
 """
+
+HERO_CLUSTERING_SQL = f"""
+WITH {_EDGES_CTE},
+und AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+nodes AS (SELECT src AS node FROM rows UNION SELECT CAST(UNNEST(nb) AS BIGINT) FROM rows),
+deg AS (SELECT a, COUNT(*) AS n FROM und GROUP BY a),
+tri AS (SELECT x.a, COUNT(*) AS n FROM und x JOIN und y ON y.a = x.a AND y.b > x.b JOIN und z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT node AS hero_id, COALESCE(deg.n, 0) AS partners, COALESCE(tri.n, 0) AS triangles,
+       CASE WHEN deg.n > 1 THEN COALESCE(tri.n, 0) / (deg.n * (deg.n - 1) / 2) ELSE 0.0 END AS clustering
+FROM nodes LEFT JOIN deg ON deg.a = node LEFT JOIN tri ON tri.a = node
+"""
