@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.runtime import checkpoint_root
@@ -106,11 +106,42 @@ def with_unique_id(df: DataFrame, name: str = "id") -> DataFrame:
 
 
 def zip_rows(left: DataFrame, right: DataFrame, order_left: Sequence[Column | str],
-             order_right: Sequence[Column | str]) -> DataFrame:
+             order_right: Sequence[Column | str], name: str | None = None) -> DataFrame:
     """Pair the i-th row of ``left`` with the i-th row of ``right`` by their orders.
 
-    Rows of the longer side without a counterpart are left out.
+    Rows of the longer side without a counterpart are left out.  With ``name``, the
+    0-based i becomes a column.
     """
     li = with_index(left, order_left, "_tessera_zip")
     ri = with_index(right, order_right, "_tessera_zip")
-    return li.join(ri, "_tessera_zip").drop("_tessera_zip")
+    pairs = li.join(ri, "_tessera_zip")
+    return pairs.withColumnRenamed("_tessera_zip", name) if name else pairs.drop("_tessera_zip")
+
+
+def latest_before(df: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the latest ``value`` that isn't NULL among the earlier rows of the same ``key``.
+
+    ``order`` tells the rows of a key apart; keys must not be NULL.  Safe for very large
+    keys: rows are range-partitioned on ``(key, *order)`` and checkpointed, each part is
+    searched on its own, and only the keys that a border cuts, at most one for each part,
+    carry a value over to the next parts.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    part = "_tessera_part"
+    ranged = df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), key, *order).withColumn(part, F.spark_partition_id()).checkpoint()
+    before = (Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(part, key).orderBy(*order).rowsBetween(*before)
+    found = ranged.withColumn("_tessera_found", F.last(value, ignorenulls=True).over(inside))
+
+    borders = ranged.groupBy(part).agg(F.min(key).alias("_low"), F.max(key).alias("_high"))
+    cut = borders.select(F.explode(F.array_distinct(F.array("_low", "_high"))).alias(key)).groupBy(key).count().filter("count > 1").select(key)
+    known = F.when(F.col(value).isNotNull(), F.struct(*order))
+    lasts = ranged.join(F.broadcast(cut), key).groupBy(key, part).agg(F.max_by(value, known).alias("_last"))
+    across = Window.partitionBy(key).orderBy(part).rowsBetween(*before)
+    carried = lasts.select(key, part, F.last("_last", ignorenulls=True).over(across).alias("_tessera_carried"))
+    return (
+        found.join(F.broadcast(carried), [key, part], "left")
+        .withColumn(name, F.coalesce("_tessera_found", "_tessera_carried"))
+        .drop(part, "_tessera_found", "_tessera_carried")
+    )

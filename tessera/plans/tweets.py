@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions.text import HASHTAG
-from tessera.operators import extensions, indexing, text
+from tessera.operators import extensions, indexing, reposts, text
 from tessera.sources import tables
 
 
@@ -37,6 +37,11 @@ def hashtag_occurrence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.with_unique_id(tweet_hashtags(spark, data_dir), "occurrence_id")
 
 
+def repost_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each original post spread, reposts of reposts included."""
+    return reposts.repost_reach(tables.tweets(spark, data_dir))
+
+
 _OCC = f"SELECT tweet_id, created_at, UNNEST(regexp_extract_all(text, '{HASHTAG}')) AS hashtag FROM tweets"
 
 TWEET_HASHTAGS_SQL = f"SELECT tweet_id, hashtag FROM ({_OCC}) t"
@@ -76,3 +81,16 @@ SELECT handle, count(*) AS mentions, count(DISTINCT tweet_id) AS posts, count(DI
 FROM (SELECT tweet_id, author, unnest(regexp_extract_all(text, '@[\p{L}\p{N}_]+')) AS handle FROM tweets)
 GROUP BY handle
 """
+
+REPOST_REACH_SQL = r"""
+WITH RECURSIVE r AS (SELECT *, regexp_extract(text, '(?s)^RT (@\S+): (.*)$', 1) AS handle, regexp_extract(text, '(?s)^RT (@\S+): (.*)$', 2) AS rest
+           FROM tweets WHERE regexp_matches(text, '(?s)^RT @\S+: ')),
+up AS (SELECT r.tweet_id, r.created_at, arg_max(s.tweet_id, (s.created_at, s.tweet_id)) AS source_id
+       FROM r JOIN tweets s ON s.author = r.handle AND s.text = r.rest AND (s.created_at, s.tweet_id) < (r.created_at, r.tweet_id)
+       GROUP BY r.tweet_id, r.created_at),
+chain AS (SELECT tweet_id, created_at, source_id, 1 AS levels FROM up
+          UNION ALL SELECT c.tweet_id, c.created_at, up.source_id, c.levels + 1 FROM chain c JOIN up ON up.tweet_id = c.source_id)
+SELECT t.tweet_id, t.author, COUNT(*) AS reposts, MAX(c.levels) AS levels, MAX(c.created_at) AS last_repost_at
+FROM chain c JOIN tweets t ON t.tweet_id = c.source_id
+WHERE c.source_id NOT IN (SELECT tweet_id FROM up) GROUP BY t.tweet_id, t.author
+"""
