@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import yyyymmdd_to_date
 from tessera.operators import extensions, summaries
-from tessera.sources import tables
+from tessera.runtime import new_run_dir
+from tessera.sources import tables, weather
 
 # Measures a station can report, in the order they are listed.
 MEASURES = ("TMAX", "TMIN", "TAVG", "PRCP", "SNOW", "SNWD")
@@ -157,6 +158,19 @@ def station_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return extensions.fold_by_key(days, "station_id", DrySpell.step, DrySpell.merge, DrySpell.finish, "days int, first_day date, last_day date")
 
 
+def daily_weather_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+    """One clean row per station and day, from raw report files that are merged in several deliveries.
+
+    Files are dealt to deliveries by name, so their reports overlap in time.
+    """
+    root = out_dir or new_run_dir(spark, "daily-weather")
+    lines = tables.read_table(spark, data_dir, "station_lines", "file_name", "line_no", "value")
+    weather.create_weather_table(spark, root)
+    for number in range(deliveries):
+        weather.merge_delivery(lines.filter(F.pmod(F.xxhash64("file_name"), F.lit(deliveries)) == number), root)
+    return weather.read_weather_table(spark, root)
+
+
 _VALID_CTE = """
 v AS (
   SELECT station_id, measure, value,
@@ -216,3 +230,15 @@ spells AS (SELECT station_id, COUNT(*) AS n, MIN(d) AS first_day, MAX(d) AS last
 best AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY n DESC, first_day) AS place FROM spells)
 SELECT station_id, CAST(n AS INTEGER) AS days, first_day, last_day FROM best WHERE place = 1
 """
+
+DAILY_WEATHER_TABLE_SQL = r"""
+WITH f AS (SELECT file_name, line_no, string_split(value, ',') AS f FROM station_lines),
+v AS (SELECT file_name, line_no, f[1] AS station_id, f[3] AS measure, TRY_CAST(trim(f[4], ' ') AS INTEGER) AS v,
+             CASE WHEN regexp_full_match(f[2], '[0-9]{8}') THEN CAST(TRY_STRPTIME(f[2], '%Y%m%d') AS DATE) END AS d
+      FROM f WHERE regexp_full_match(f[4], ' *[+-]?[0-9]+ *') AND f[3] IN ('TMAX', 'TMIN', 'PRCP'))
+SELECT station_id, d AS obs_date,
+       arg_max(v, (file_name, line_no)) FILTER (WHERE measure = 'TMAX') AS tmax,
+       arg_max(v, (file_name, line_no)) FILTER (WHERE measure = 'TMIN') AS tmin,
+       arg_max(v, (file_name, line_no)) FILTER (WHERE measure = 'PRCP') AS prcp
+FROM v WHERE d IS NOT NULL AND v IS NOT NULL GROUP BY station_id, d
+"""
