@@ -8,7 +8,7 @@ the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -209,3 +209,37 @@ def distinct_clients_per_day(log: DataFrame, lg_k: int = 14) -> DataFrame:
     ``lg_k = 14``; days with few hosts are counted exactly as coupon lists)."""
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_k))
     return log.groupBy(F.to_date("event_time").alias("day")).agg(estimate.alias("clients"))
+
+
+#: ``to_page`` of a request that no other one follows in time.
+END_OF_VISIT = "end of visit"
+_HOURS_AT_ONCE = 6
+
+
+def page_transitions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``from_page, to_page, n, share``: which page a host opens after which, and where visits end.
+
+    A page is an endpoint without its query string.  The next request of the same host
+    counts if it comes within ``gap_minutes`` (less than six hours); otherwise the visit ends.
+
+    A host's requests are followed in stretches of six hours, so that those of a crawler
+    lie in many tasks.  Requests from the first minutes of a stretch are also shown to the
+    stretch before, where they can be the next one.
+    """
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+
+    def stretch(time: Column) -> Column:
+        return F.unix_date(F.to_date(time)) * (24 // _HOURS_AT_ONCE) + F.floor(F.hour(time) / _HOURS_AT_ONCE)
+
+    requests = log.filter(F.col("endpoint").isNotNull()).select(
+        "host", "event_time", "file_name", "line_no", F.substring_index("endpoint", "?", 1).alias("from_page")
+    )
+    own, earlier = stretch(F.col("event_time")), stretch(F.col("event_time") - gap)
+    shown = requests.withColumn("_own", own).withColumn("_stretch", F.explode(F.array_distinct(F.array(own, earlier))))
+    order = Window.partitionBy("host", "_stretch").orderBy("event_time", "file_name", "line_no")
+    following = F.lead(F.struct("event_time", "from_page")).over(order)
+    steps = shown.withColumn("_next", following).filter(F.col("_own") == F.col("_stretch"))
+    in_time = F.col("_next.event_time") - F.col("event_time") <= gap
+    to_page = F.when(in_time, F.col("_next.from_page")).otherwise(END_OF_VISIT)
+    counts = steps.groupBy("from_page", to_page.alias("to_page")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("from_page")))

@@ -74,6 +74,11 @@ def clients_on_both_days(spark: SparkSession, data_dir: str, day_a: str = "2024-
     return al.hosts_on_both_days(_log(spark, data_dir), day_a, day_b)
 
 
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which page visitors open after which, and where their visits end."""
+    return al.page_transitions(_log(spark, data_dir))
+
+
 def status_code_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """All status codes and their line counts as one map (at most 900 keys)."""
     counts = al.requests_per(_log(spark, data_dir), "status")
@@ -168,3 +173,13 @@ SELECT date_trunc('hour', event_time) AS hour, COUNT(*) AS requests, CAST(COALES
        COUNT(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors
 FROM parsed GROUP BY 1
 """
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH {PARSED_CTE},
+steps AS (SELECT split_part(endpoint, '?', 1) AS page, event_time,
+                 LEAD(split_part(endpoint, '?', 1)) OVER w AS next_page, LEAD(event_time) OVER w AS next_time
+          FROM parsed WHERE endpoint IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY event_time, file_name, line_no)),
+pairs AS (SELECT page AS from_page, CASE WHEN next_time - event_time <= INTERVAL 30 MINUTE THEN next_page ELSE 'end of visit' END AS to_page FROM steps)
+SELECT from_page, to_page, COUNT(*) AS n, COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY from_page) AS share
+FROM pairs GROUP BY from_page, to_page
+"""

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import relational, summaries
+from tessera.operators import indexing, relational, summaries
+from tessera.runtime import checkpoint_root
 from tessera.sources import tables
 
 
@@ -63,6 +64,20 @@ def top_rated_movies(spark: SparkSession, data_dir: str, min_ratings: int = 100,
     ).orderBy(F.desc("avg_rating"), F.desc("n_ratings"), "movie_id")
 
 
+def movie_charts(spark: SparkSession, data_dir: str, min_ratings: int = 100) -> DataFrame:
+    """Two charts of all movies with at least ``min_ratings`` ratings, place by place.
+
+    ``popular_*`` follows the number of distinct raters, ``rated_*`` the mean rating.
+    """
+    checkpoint_root(spark)
+    charted = per_movie(tables.ratings(spark, data_dir)).filter(F.col("n_ratings") >= min_ratings)
+    charted = relational.attach_names(charted, _titles(spark, data_dir), "movie_id").checkpoint()
+    popular = charted.select(F.col("movie_id").alias("popular_id"), F.col("title").alias("popular_title"), "raters")
+    rated = charted.select(F.col("movie_id").alias("rated_id"), F.col("title").alias("rated_title"), "avg_rating", "n_ratings")
+    places = indexing.zip_rows(popular, rated, [F.desc("raters"), "popular_id"], [F.desc("avg_rating"), F.desc("n_ratings"), "rated_id"], "place")
+    return places.drop("n_ratings").withColumn("place", F.col("place") + 1)
+
+
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, mean rating and rated movies per genre.
 
@@ -193,3 +208,14 @@ SELECT user_id, list_sort(list(movie_id)) AS movies FROM movie_ratings GROUP BY
 """
 
 RATING_DEDUPE_SQL = "SELECT DISTINCT user_id, movie_id, rating, rated_at FROM movie_ratings"
+
+MOVIE_CHARTS_SQL = """
+WITH m AS (SELECT movie_id, COUNT(rating) AS n, COUNT(DISTINCT user_id) AS raters, AVG(rating) AS avg_rating
+           FROM movie_ratings GROUP BY movie_id HAVING COUNT(rating) >= 100),
+t AS (SELECT m.*, movies.title FROM m LEFT JOIN movies ON movies.movie_id = m.movie_id),
+p AS (SELECT *, ROW_NUMBER() OVER (ORDER BY raters DESC, movie_id) AS place FROM t),
+r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY avg_rating DESC, n DESC, movie_id) AS place FROM t)
+SELECT p.place, p.movie_id AS popular_id, p.title AS popular_title, p.raters,
+       r.movie_id AS rated_id, r.title AS rated_title, r.avg_rating
+FROM p JOIN r ON r.place = p.place
+"""
