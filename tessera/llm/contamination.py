@@ -101,7 +101,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, width: int = 13) ->
     count as small letters.  New columns: ``n_words``, ``hit_words`` (numbers of the hit
     words), ``item_ids`` (items with a window in the text, ascending) and ``hit_spans``
     (beginning and end of each hit run, as character offsets in the original text).
-    Texts that are NULL or empty, and items without words, match nothing.
+    Texts that are NULL or empty, and items without words, match nothing.  Every row is
+    judged by itself, repeated ones too; columns that already have a new one's name are
+    replaced.  Without documents there are no rows, without items no hits.
 
     Benchmark texts come to the driver in portions of ``AUTOMATON_BYTES``.
     """

@@ -112,7 +112,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, *, sha
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` chooses the queries among
     its rows.  Nearness is the Euclidean distance, ties go to the smaller id.  Vectors
     that are NULL, zero or not finite take no part, nor do those of another length than
-    most.  Equal vectors are searched once: only the ``k + 1`` smallest ids of each can
+    most.  Rows that share a ``vec_id`` count as separate vectors, and what is found for
+    them is ranked together.  Equal vectors are searched once: only the ``k + 1`` smallest ids of each can
     be in a result.  Queries whose cells hold too few vectors are compared with all, in
     blocks.
     """

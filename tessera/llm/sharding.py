@@ -18,17 +18,20 @@ def interleaved_shards(docs: DataFrame, shards: int, *, stratum: str = "source",
     ``order`` should tell rows apart; equal rows take adjacent ranks, in any order.  NULL
     strata form a stratum of their own.  Ranks come from range-partitioned, numbered
     rows, so a stratum of any size is spread over many tasks.  Pass narrow rows: they
-    are shuffled twice.
+    are shuffled twice.  No rows give no rows.  Columns named ``shard`` or ``slot`` are
+    replaced; all others are kept, whatever their names.
     """
-    shuffled = docs.withColumn("_draw", F.xxhash64(F.lit(seed), *order))
-    numbered = with_index(shuffled, [F.col(stratum), F.col("_draw"), *order], "_at")
-    strata = numbered.groupBy(F.col(stratum).alias("_stratum")).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    ranked = numbered.join(F.broadcast(strata) if strata.count() <= 100_000 else strata, F.col(stratum).eqNullSafe(F.col("_stratum")))
-    fraction = (F.col("_at") - F.col("_first") + 0.5) / F.col("_rows")
-    dealt, total = with_index_and_count(ranked.withColumn("_fraction", fraction), ["_fraction", "_draw", "_at"], "_place")
-    first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return (
-        dealt.withColumn("shard", F.expr(f"cast(_place * {shards} div {max(total, 1)} as int)"))
-        .withColumn("slot", F.col("_place") - first)
-        .drop("_draw", "_at", "_stratum", "_first", "_rows", "_fraction", "_place")
+    kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    ties = [f"tie{i}" for i in range(len(order))]
+    shuffled = docs.select(
+        F.struct(F.lit(0).alias("shard"), *kept).alias("row"), F.col(stratum).alias("stratum"), F.xxhash64(F.lit(seed), *order).alias("draw"),
+        *[c.alias(tie) for c, tie in zip(order, ties, strict=True)],
     )
+    numbered = with_index(shuffled, ["stratum", "draw", *ties], "at").drop(*ties)
+    strata = numbered.groupBy(F.col("stratum").alias("own")).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("rows"))
+    ranked = numbered.join(F.broadcast(strata) if strata.count() <= 100_000 else strata, F.col("stratum").eqNullSafe(F.col("own")))
+    fraction = (F.col("at") - F.col("first") + 0.5) / F.col("rows")
+    dealt, total = with_index_and_count(ranked.select("row", "draw", "at", fraction.alias("fraction")), ["fraction", "draw", "at"], "place")
+    placed = dealt.withColumn("shard", F.expr(f"cast(place * {shards} div {max(total, 1)} as int)"))
+    first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
+    return placed.select(*[F.col("row")[c].alias(c) for c in kept], "shard", (F.col("place") - first).alias("slot"))
