@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from tessera.functions.dates import hour_start
+from tessera.runtime import checkpoint_root
 
 _NS = r"[^ \t\n\r\f\x0B]+"  # a run of non-space characters
 _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
@@ -226,6 +227,7 @@ def page_transitions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     lie in many tasks.  Requests from the first minutes of a stretch are also shown to the
     stretch before, where they can be the next one.
     """
+    checkpoint_root(log.sparkSession)
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
 
     def stretch(time: Column) -> Column:
@@ -241,5 +243,6 @@ def page_transitions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     steps = shown.withColumn("_next", following).filter(F.col("_own") == F.col("_stretch"))
     in_time = F.col("_next.event_time") - F.col("event_time") <= gap
     to_page = F.when(in_time, F.col("_next.from_page")).otherwise(END_OF_VISIT)
-    counts = steps.groupBy("from_page", to_page.alias("to_page")).agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("from_page")))
+    counts = steps.groupBy("from_page", to_page.alias("to_page")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    totals = counts.groupBy("from_page").agg(F.sum("n").alias("_all"))
+    return counts.join(totals, "from_page").select("from_page", "to_page", "n", (F.col("n") / F.col("_all")).alias("share"))
