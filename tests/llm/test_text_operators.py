@@ -302,6 +302,21 @@ def test_neighbours_find_nearly_all(spark):
     assert {r["vec_id"] for r in few} == {1, 2, 3}
 
 
+def test_comparing_full_blocks_takes_little_memory():
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((neighbours.BLOCK, 8))
+    column = pa.array(list(vectors))
+    left = pa.table({"query": pa.array(range(2000)), "sought": column[:2000]})
+    right = pa.table({"ids": pa.array([[i] for i in range(len(vectors))]), "vector": column})
+    tracemalloc.start()
+    found = neighbours._compare(3, left, right).to_pydict()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32e6
+    distance = np.sqrt(((vectors - vectors[1999]) ** 2).sum(axis=1))
+    assert [i for i, in found["ids"][-3:]] == np.argsort(distance)[:3].tolist()
+
+
 def test_toxicity_learns_telling_words(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, 30) + (" vile rude" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
