@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tessera.functions.text import tokens_on_whitespace
 from tessera.runtime import checkpoint_root
 
+#: Out-edges of a node that are kept in one list.
+LINKS = 10_000
+
 
 def adjacency_rows(lines: DataFrame, col: str = "value") -> DataFrame:
     """Per line: ``src`` (first token) and ``neighbours`` (the rest), as 64-bit ids.
@@ -189,20 +192,22 @@ def pagerank(edges: DataFrame, nodes: DataFrame, *, damping: float = 0.85, accur
     ends when every rank is proven to be within ``accuracy`` of its own exact value.
     Between rounds all values are scaled to the sum that the exact ones must have, which
     settles the slowest part of the difference at once.
-    Out-edges carry the share that each passes on.  What a popular node receives is summed
-    in every task first; each round of ``steps`` steps is checkpointed.
+    Out-edges are packed into lists of at most about ``LINKS`` nodes, so that a step moves
+    little more than one number for each edge, however many a hub has.  What a popular node
+    receives is summed in every task first; each round of ``steps`` steps is checkpointed.
     """
     checkpoint_root(edges.sparkSession)
-    shares = edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
-    out = edges.join(shares, "src").select("src", "dst", "share").checkpoint()
+    shares = edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"), F.ceil(F.count(F.lit(1)) / LINKS).alias("lists"))
+    listed = edges.join(shares, "src").groupBy("src", "share", F.pmod(F.xxhash64("dst"), "lists").alias("list"))
+    out = listed.agg(F.sort_array(F.collect_list("dst")).alias("to")).select("src", "share", "to").checkpoint()
     ranks = nodes.select("node", F.lit(1 / (1 - damping)).alias("rank")).checkpoint()
     if ranks.isEmpty():
         return ranks
     while True:
         for _ in range(steps):
-            passed = out.join(ranks, out["src"] == ranks["node"]).select(F.col("dst").alias("node"), (F.col("share") * F.col("rank")).alias("sent"), F.lit(0.0).alias("before"))
-            kept = ranks.select("node", F.lit(0.0).alias("sent"), F.col("rank").alias("before"))
-            ranks = passed.unionByName(kept).groupBy("node").agg((1 + F.sum("sent")).alias("rank"), F.sum("before").alias("before"))
+            sent = out.join(ranks, out["src"] == ranks["node"]).select(F.explode("to").alias("node"), (F.col("share") * F.col("rank")).alias("sent"))
+            got = sent.groupBy("node").agg(F.sum("sent").alias("sent"))
+            ranks = ranks.select("node", F.col("rank").alias("before")).join(got, "node", "left").select("node", (1 + F.coalesce("sent", F.lit(0.0))).alias("rank"), "before")
         ranks = ranks.checkpoint()
         count, moved, total, before = ranks.agg(F.count(F.lit(1)), F.max(F.abs(F.col("rank") - F.col("before"))), F.sum("rank"), F.sum("before")).first()
         if moved <= accuracy / 3:

@@ -114,3 +114,10 @@ def test_pagerank_without_links(spark):
     edges = spark.createDataFrame([], "src long, dst long")
     assert graph.pagerank(edges, spark.range(0).toDF("node")).count() == 0
     assert {round(r["rank"], 9) for r in graph.pagerank(edges, spark.range(4).toDF("node")).collect()} == {0.25}
+
+
+def test_pagerank_with_edges_in_several_lists(spark, monkeypatch):
+    edges = spark.createDataFrame([(0, i) for i in range(1, 12)] + [(i, 0) for i in range(1, 6)] + [(3, 7)], "src long, dst long")
+    whole = dict(map(tuple, graph.pagerank(edges, spark.range(12).toDF("node")).collect()))
+    monkeypatch.setattr(graph, "LINKS", 3)
+    assert dict(map(tuple, graph.pagerank(edges, spark.range(12).toDF("node")).collect())) == pytest.approx(whole)
