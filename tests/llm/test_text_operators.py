@@ -11,6 +11,7 @@ import re
 import time
 import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,19 @@ def test_encoder_equals_tokenizer_on_random_text(name):
     assert got == want
 
 
+def test_encoder_keeps_frequent_words_when_its_store_is_full(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_PIECES", 60)
+    path, rng, asked = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(3), []
+    encoder = tokens.TextEncoder(path)
+    model = encoder._model
+    encoder._model = SimpleNamespace(tokenize=lambda word: asked.append(word) or model.tokenize(word))
+    rows = [" the été" + "".join(" " + "".join(rng.choices("abcdefgÉ", k=9)) for _ in range(20)) + " the" for _ in range(30)]
+    got = [ids.tolist() for row in rows for _, ids, _ in encoder.encode(pa.array([row, ""]), 7)]
+    assert got == [[*Tokenizer.from_file(path).encode(row).ids, 7, 7] for row in rows]
+    assert asked.count("Ġthe") == 1
+    assert len(asked) == 602
+
+
 def test_token_files_hold_every_document_in_order(spark, docs, texts, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(docs, f"{tmp_path}/t", path, end_id=2)
