@@ -33,11 +33,11 @@ ACCESS_LINE = (
     rf"\[(\d{{2}})/({_MONTHS})/(\d{{4}}):(\d{{2}}):(\d{{2}}):(\d{{2}}) ([+-])(\d{{2}})(\d{{2}})\] "
     r'"([^"]*)" (\d{3}) (\d+|-)( "([^"]*)" "([^"]*)")?[ \t\n\r\f\x0B]*$'
 )
-_GROUPS = 18
 # 'METHOD target' or 'METHOD target protocol', METHOD in upper-case letters.
 REQUEST_LINE = rf"^([A-Z]+) ({_NS})(?: ({_NS}))?$"
-_SEP = "\u0001"
-_ESC = "\u0002"
+# What may follow the last field; a match also allows for one of the last three at the very end.
+_SPACES = " \t\n\r\f\x0b"
+_LINE_ENDS = "\u0085\u2028\u2029"
 
 PARSED_SCHEMA = StructType(
     [
@@ -61,29 +61,21 @@ PARSED_COLUMNS = [f.name for f in PARSED_SCHEMA.fields]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "value"]
 
 
-def _fields(value: Column) -> Column:
-    """All 18 groups of one match as an array, or NULL when the line does not match.
-
-    One ``regexp_replace`` rewrites a valid line into its groups joined by a
-    control character and ``split`` cuts them apart: one regex pass instead of
-    one per field.  The line is escaped first (``\\x02`` -> ``\\x02b``,
-    ``\\x01`` -> ``\\x02a``) so the separator never occurs inside a field, and
-    each field is unescaped afterwards; lines without either character skip
-    the unescaping.
-    """
-    escaped = F.replace(F.replace(value, F.lit(_ESC), F.lit(_ESC + "b")), F.lit(_SEP), F.lit(_ESC + "a"))
-    packed = F.split(
-        F.regexp_replace(escaped, ACCESS_LINE, _SEP.join(f"${i}" for i in range(1, _GROUPS + 1))), _SEP
-    )
-    unescaped = F.transform(
-        packed, lambda p: F.replace(F.replace(p, F.lit(_ESC + "a"), F.lit(_SEP)), F.lit(_ESC + "b"), F.lit(_ESC))
-    )
-    needs_escape = (F.instr(value, _SEP) > 0) | (F.instr(value, _ESC) > 0)
-    return F.when(value.rlike(ACCESS_LINE), F.when(needs_escape, unescaped).otherwise(packed))
+def _event_time(rest: Column) -> Column:
+    """UTC time of a valid line from ``[dd/Mon/yyyy:hh:mm:ss +hhmm]``, or NULL if there is no such time."""
 
+    def part(start: int, length: int) -> Column:
+        return F.substring(rest, start, length)
 
-def _month_number(mon: Column) -> Column:
-    return ((F.instr(F.lit(_MONTHS.replace("|", "")), mon) + 2) / 3).cast("int")
+    month = ((F.instr(F.lit(_MONTHS.replace("|", "")), part(5, 3)) + 2) / 3).cast("int")
+    text = F.concat(part(9, 4), F.lit("-"), month.cast("string"), F.lit("-"), part(2, 2), F.lit(" "), part(14, 8))
+    # A text can't name second 60, which is the start of the next minute.
+    leap = F.try_make_timestamp_ntz(
+        part(9, 4).cast("int"), month, part(2, 2).cast("int"), part(14, 2).cast("int"), part(17, 2).cast("int"), F.lit(60)
+    )
+    local = F.when(part(20, 2) == "60", leap).otherwise(text.try_cast("timestamp_ntz"))
+    offset_min = (part(24, 2).cast("int") * 60 + part(26, 2).cast("int")) * F.when(part(23, 1) == "-", -1).otherwise(1)
+    return F.when(part(24, 4) == "0000", local).otherwise(F.timestamp_add("MINUTE", -offset_min, local))
 
 
 def parse_access_log(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
@@ -91,41 +83,42 @@ def parse_access_log(lines: DataFrame, value: str = "value", keep: tuple[str, ..
 
     ``is_valid`` is true when the line matches the format and its time is a
     real calendar time.  Parsed fields are NULL on invalid lines.
+
+    One regex pass tells whether a line matches.  The fields of a matching line are then cut
+    at its first three spaces and at its quotes, which is much faster than capturing groups.
     """
-    # The parse sits in a one-row generator: filters on parsed fields cannot be
-    # pushed below a Generate, so the regex runs once per line instead of being
-    # copied into every pushed-down predicate.
-    withg = lines.select(*keep, value, F.inline(F.array(F.struct(_fields(F.col(value)).alias("_g")))))
-    g = F.col("_g")
-
-    def part(i: int) -> Column:
-        return F.get(g, i - 1)
-
-    local = F.try_make_timestamp_ntz(
-        part(6).cast("int"), _month_number(part(5)), part(4).cast("int"),
-        part(7).cast("int"), part(8).cast("int"), part(9).cast("int"),
+    # Both cuts sit in one-row generators: filters on parsed fields cannot be
+    # pushed below a Generate, so each line is matched, cut and dated once instead of
+    # once more for every pushed-down predicate.
+    words = F.when(F.col(value).rlike(ACCESS_LINE), F.split(value, " ", 4))
+    cut = lines.select(*keep, value, F.inline(F.array(F.struct(words.alias("_words")))))
+    rest = F.get("_words", 3)
+    cut = cut.select(
+        *keep, value, "_words", F.inline(F.array(F.struct(_event_time(rest).alias("_time"), F.split(rest, '"').alias("_quoted"))))
     )
-    offset_min = (part(11).cast("int") * 60 + part(12).cast("int")) * F.when(part(10) == "-", -1).otherwise(1)
-    event_time = F.timestamp_add("MINUTE", -offset_min, local)
-    request = part(13)
+
+    def quoted(i: int) -> Column:
+        return F.get("_quoted", i)
+
+    request, numbers = quoted(1), quoted(2)  # numbers: ' 200 123' and spaces
     req_ok = request.rlike(REQUEST_LINE)
-    has_tail = F.length(part(16)) > 0
-    parsed = withg.select(
+    size = F.rtrim(F.substring(numbers, 6, 2**31 - 1), F.lit(_SPACES + _LINE_ENDS))
+    parsed = cut.select(
         *keep,
         value,
-        (g.isNotNull() & event_time.isNotNull()).alias("is_valid"),
-        part(1).alias("host"),
-        part(2).alias("ident"),
-        part(3).alias("user"),
-        event_time.alias("event_time"),
+        F.col("_time").isNotNull().alias("is_valid"),
+        F.get("_words", 0).alias("host"),
+        F.get("_words", 1).alias("ident"),
+        F.get("_words", 2).alias("user"),
+        F.col("_time").alias("event_time"),
         request.alias("request"),
         F.when(req_ok, F.regexp_extract(request, REQUEST_LINE, 1)).alias("method"),
         F.when(req_ok, F.regexp_extract(request, REQUEST_LINE, 2)).alias("endpoint"),
         F.when(req_ok, F.nullif(F.regexp_extract(request, REQUEST_LINE, 3), F.lit(""))).alias("protocol"),
-        part(14).cast("int").alias("status"),
-        F.when(part(15) != "-", part(15).try_cast("long")).alias("size"),
-        F.when(has_tail, part(17)).alias("referrer"),
-        F.when(has_tail, part(18)).alias("user_agent"),
+        F.substring(numbers, 2, 3).cast("int").alias("status"),
+        F.when(size != "-", size.try_cast("long")).alias("size"),
+        quoted(3).alias("referrer"),
+        F.concat(quoted(5), F.translate(quoted(6), _SPACES, "")).alias("user_agent"),
     )
     cols = [c for c in PARSED_COLUMNS if c not in keep]
     invalid = ~F.col("is_valid")

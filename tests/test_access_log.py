@@ -47,3 +47,21 @@ def test_invalid_lines_have_no_fields(spark):
 def test_quarantine_plus_valid_is_input(spark):
     df = spark.createDataFrame([(f"f{i}", i, v) for i, v in enumerate(LINES)], "file_name string, line_no long, value string")
     assert al.valid_requests(df).count() + al.quarantined_lines(df).count() == len(LINES)
+
+
+def test_odd_times_spaces_and_quotes(spark):
+    # Made up for the test: second 60, hour 24, quotes in the user's name, spaces after the last field.
+    lines = ['h"[ i "u [31/Dec/2023:23:59:60 +0000] "a  b" 200 5 \t', 'h - - [31/Dec/2023:24:00:00 +0000] "GET /" 200 5',
+             'h - - [01/Jan/2024:00:00:00 +0000] "GET /" 200 99999999999999999999 "" "x\x01" \r']
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "file_name string, line_no long, value string")
+    first, second, third = al.parse_access_log(df).orderBy("line_no").collect()
+    assert (first["host"], first["ident"], first["user"], first["request"], first["size"]) == ('h"[', "i", '"u', "a  b", 5)
+    assert first["event_time"] == third["event_time"] == dt.datetime(2024, 1, 1) and not second["is_valid"]
+    assert (third["size"], third["referrer"], third["user_agent"]) == (None, "", "x\x01")
+
+
+def test_each_line_is_matched_once(spark):
+    df = spark.createDataFrame([("f", 0, LINES[0])], "file_name string, line_no long, value string")
+    log = al.valid_requests(df).filter("size > 0").select("host", "event_time", "size")
+    plan = log._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("rlike") == 1 and "regexp" not in plan
